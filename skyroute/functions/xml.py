@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType
 
 # Element rows: position in pre-order from 1, position of the element's last
 # descendant (so "inside" is a range test), depth (root is 0), name without
@@ -85,7 +86,7 @@ def xml_elements(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "body").mapInPandas(_element_batches, ELEMENT_SCHEMA)
 
 
-@pandas_udf("boolean")
+@pandas_udf(BooleanType())
 def _well_formed(bodies: pd.Series) -> pd.Series:
     return bodies.map(lambda b: parse_document(b) is not None).astype(bool)
 
