@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyroute.functions.text import join_list
+from skyroute.functions.text import decimal_value, join_list
 from skyroute.functions.times import elapsed_seconds, hours_half_up, leg_instant, local_leg_text
 from skyroute.schemas import ITINERARY_KEY, PLACEHOLDER_COLUMNS, PUBLISHED_COLUMNS
 
@@ -234,7 +234,8 @@ def conform_published(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     time as ``yyyy-MM-dd HH:mm:ss``.
     """
     def number(c: str) -> Column:
-        return F.col(c).cast("double") if c in rows.columns else F.lit(None).cast("double")
+        return decimal_value(F.col(c).cast("string")) if c in rows.columns else F.lit(None).cast(
+            "double")
 
     values: dict[str, Column] = {
         "flight_type": F.col("flight_type"),
