@@ -15,6 +15,7 @@ from skyroute.operators import dimensions, enrich, itineraries, segments, stats
 from skyroute.functions.text import stringify
 from skyroute.functions.times import leg_instant, utc_date
 from skyroute.operators.requests import scalar_parameter
+from skyroute.session import run_folder
 from skyroute.sources.tables import read_table
 
 
@@ -46,8 +47,14 @@ def _countried(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- validation and cleaning -------------------------------------------------
 
-def validate_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.validate_segments(_segments(spark, data_dir))
+def validate_segments(spark: SparkSession, data_dir: str,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """Flag every staged segment valid or not, writing the rejected ones, with
+    the reason, to a quarantine table first."""
+    staged = _segments(spark, data_dir)
+    segments.rejected_segments(staged).write.mode("errorifexists").parquet(
+        quarantine_dir or run_folder(spark, "segment_quarantine"))
+    return segments.validate_segments(staged)
 
 
 def drop_empty_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +134,7 @@ def order_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return itineraries.order_legs(enriched_segments(spark, data_dir))
 
 
-def itineraries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def itinerary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return itineraries.itineraries(enriched_segments(spark, data_dir))
 
 
