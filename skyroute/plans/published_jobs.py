@@ -77,3 +77,43 @@ def published_search(spark: SparkSession, data_dir: str, filters: dict[str, str]
         origin, destination = _pair(published, None, None)
         filters = {"origin": origin, "destination": destination}
     return search.published_search(published, filters, page, size)
+
+
+# -- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+_NUMBER = r"regexp_matches(duration, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
+
+AIRLINE_DURATION_STATS_SQL = f"""
+WITH legs AS (
+  SELECT unnest(string_split(airline_names, '|')) AS airline, CAST(duration AS DOUBLE) AS hours
+  FROM published_routes WHERE {_NUMBER})
+SELECT airline, count(*) AS flight_count, avg(hours) AS avg_duration_hours,
+       min(hours) AS min_duration_hours, max(hours) AS max_duration_hours
+FROM legs GROUP BY airline HAVING count(*) > 5
+"""
+
+NUMERIC_DURATION_FILTER_SQL = f"""
+SELECT flights, departure_dt, origin_iata, CAST(duration AS DOUBLE) AS duration_hours
+FROM published_routes WHERE {_NUMBER}
+"""
+
+PIPE_SPLIT_SQL = """
+WITH lists AS (
+  SELECT flights, departure_dt, string_split(flights, '|') AS f,
+         string_split(airline_codes, '|') AS c, string_split(airline_names, '|') AS n,
+         string_split(aircrafts, '|') AS a, string_split(widths, '|') AS w
+  FROM published_routes WHERE flights IS NOT NULL)
+SELECT flights, departure_dt, i AS position, f[i] AS flight_id, c[i] AS airline_code,
+       n[i] AS airline_name, a[i] AS aircraft, w[i] AS width
+FROM lists, unnest(range(1, len(f) + 1)) AS r(i)
+"""
+
+DAILY_ROUTE_TREND_SQL = """
+SELECT CAST(try_strptime(updated, '%Y-%m-%d %H:%M:%S') AS DATE) AS run_date, origin_country,
+       destination_country, count(*) AS itineraries,
+       count(*) FILTER (WHERE num_stops = '1') AS direct
+FROM published_routes
+WHERE regexp_matches(updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+  AND try_strptime(updated, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+GROUP BY ALL
+"""

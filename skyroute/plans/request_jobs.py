@@ -85,3 +85,58 @@ def request_planning(spark: SparkSession, data_dir: str, run_date: dt.date | Non
         "secondary_codes", "xml")
     archive_dir = archive_dir or run_folder(spark, "request_archive")
     return write_request_archive(requests, archive_dir)
+
+
+# -- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+AIRPORT_ROLES_SPLIT_SQL = """
+SELECT row_pos, iata_code,
+       CASE WHEN origin = 'X' AND destination = 'X' THEN 'both'
+            WHEN origin = 'X' THEN 'origin' ELSE 'destination' END AS role
+FROM airport_roles
+WHERE iata_code IS NOT NULL
+  AND (origin IS NULL OR origin = 'X') AND (destination IS NULL OR destination = 'X')
+  AND (origin = 'X' OR destination = 'X')
+"""
+
+SELECTED_SERVICE_TYPES_SQL = """
+WITH chosen AS (
+  SELECT code, min(row_pos) AS k FROM service_types
+  WHERE selected = 'X' AND code IN ('A','B','C','D','E','F','G','H','J','K','L','M','O','P','Q',
+                                    'R','S','T','U','V','W','X')
+  GROUP BY code),
+picked AS (
+  SELECT code, k FROM chosen
+  UNION ALL
+  SELECT code, k FROM (VALUES ('F', -4), ('H', -3), ('J', -2), ('L', -1)) d(code, k)
+  WHERE NOT EXISTS (SELECT 1 FROM chosen))
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, code FROM picked
+"""
+
+REQUEST_SIDES_SQL = f"""
+WITH roles AS ({AIRPORT_ROLES_SPLIT_SQL}),
+placed AS (
+  SELECT 'ORIGIN' AS query_type, 'primary' AS side, CASE role WHEN 'both' THEN 0 ELSE 1 END AS r,
+         row_pos, iata_code FROM roles WHERE role IN ('both', 'origin')
+  UNION ALL SELECT 'ORIGIN', 'secondary', 0, row_pos, iata_code FROM roles WHERE role = 'destination'
+  UNION ALL SELECT 'DESTINATION', 'primary', CASE role WHEN 'both' THEN 0 ELSE 1 END, row_pos,
+         iata_code FROM roles WHERE role IN ('both', 'destination')
+  UNION ALL SELECT 'DESTINATION', 'secondary', 0, row_pos, iata_code FROM roles WHERE role = 'origin')
+SELECT query_type, side,
+       CAST(row_number() OVER (PARTITION BY query_type, side ORDER BY r, row_pos) AS INTEGER)
+           AS position, iata_code
+FROM placed
+"""
+
+SCAN_CONTROL_TABLES_SQL = """
+SELECT 'airport_roles' AS sheet, row_pos, 'iata_code' AS column_name, iata_code AS value FROM airport_roles
+UNION ALL SELECT 'airport_roles' AS sheet, row_pos, 'origin' AS column_name, origin AS value FROM airport_roles
+UNION ALL SELECT 'airport_roles' AS sheet, row_pos, 'destination' AS column_name, destination AS value FROM airport_roles
+UNION ALL SELECT 'country_codes' AS sheet, row_pos, 'code' AS column_name, code AS value FROM country_codes
+UNION ALL SELECT 'country_codes' AS sheet, row_pos, 'name' AS column_name, name AS value FROM country_codes
+UNION ALL SELECT 'search_parameters' AS sheet, row_pos, 'element' AS column_name, element AS value FROM search_parameters
+UNION ALL SELECT 'search_parameters' AS sheet, row_pos, 'attribute' AS column_name, attribute AS value FROM search_parameters
+UNION ALL SELECT 'search_parameters' AS sheet, row_pos, 'value' AS column_name, value AS value FROM search_parameters
+UNION ALL SELECT 'service_types' AS sheet, row_pos, 'code' AS column_name, code AS value FROM service_types
+UNION ALL SELECT 'service_types' AS sheet, row_pos, 'selected' AS column_name, selected AS value FROM service_types
+"""

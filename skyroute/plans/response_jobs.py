@@ -76,3 +76,17 @@ def response_ingest(spark: SparkSession, data_dir: str, store_dir: str | None =
     store_dir = store_dir or run_folder(spark, "segment_store")
     ingest_responses(_responses(spark, data_dir), store_dir)
     return current_segments(spark, store_dir)
+
+
+# -- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+LATEST_RESPONSE_PER_FILE_SQL = """
+SELECT file_name, struct_extract(latest, 'response_id') AS response_id,
+       struct_extract(latest, 'fetched_at') AS fetched_at, landings
+FROM (
+  SELECT file_name,
+         arg_max({'response_id': response_id, 'fetched_at': fetched_at},
+                 row(fetched_at, response_id)) AS latest,
+         count(DISTINCT response_id) AS landings
+  FROM schedule_responses GROUP BY file_name)
+"""

@@ -233,3 +233,207 @@ def stops_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.duration_summary(itineraries.with_durations(_itinerary_rows(spark, data_dir)))
+
+
+# -- the same results in plain SQL (DuckDB dialect), as independent checks ----
+
+_VALID_SEGMENT = """flight_type <> '' AND origin <> '' AND destination <> ''
+    AND flight_id <> '' AND airline_code <> '' AND solution_id IS NOT NULL"""
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
+
+VALIDATE_SEGMENTS_SQL = f"""
+SELECT *, coalesce({_VALID_SEGMENT}, false) AS valid FROM flight_segments
+"""
+
+DROP_EMPTY_ORIGIN_SQL = """
+SELECT * FROM flight_segments WHERE origin IS DISTINCT FROM ''
+"""
+
+REPEATED_SEGMENTS_SQL = """
+SELECT flight_type, query_type, batch_num, solution_id, leg_seq, flight_id, origin, destination,
+       departure_time, count(*) AS copies
+FROM flight_segments
+GROUP BY flight_type, origin, destination, flight_id, airline_code, aircraft, width, solution_id,
+         departure_time, arrival_time, query_type, batch_num, leg_seq
+HAVING count(*) >= 2
+"""
+
+STATS_OVERALL_SQL = """
+SELECT count(*) AS segments,
+       count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) AS itineraries,
+       count(DISTINCT row(flight_type, query_type, batch_num)) AS batches,
+       CASE WHEN count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) > 0
+            THEN count(*) / count(DISTINCT row(flight_type, query_type, batch_num, solution_id))
+       END AS segments_per_itinerary
+FROM flight_segments
+"""
+
+STATS_BY_SERVICE_TYPE_SQL = """
+SELECT flight_type, count(*) AS segments,
+       count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) AS itineraries,
+       count(DISTINCT row(flight_type, query_type, batch_num)) AS batches,
+       count(*) / count(DISTINCT row(flight_type, query_type, batch_num, solution_id))
+           AS segments_per_itinerary,
+       coalesce(flight_type IN ('A','B','C','D','E','F','G','H','J','K','L','M','O','P','Q','R',
+                                'S','T','U','V','W','X'), false) AS known
+FROM flight_segments GROUP BY flight_type
+"""
+
+STATS_BY_QUERY_TYPE_SQL = """
+SELECT flight_type, query_type, count(*) AS segments,
+       count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) AS itineraries,
+       count(DISTINCT row(flight_type, query_type, batch_num)) AS batches,
+       count(DISTINCT origin) AS origins, count(DISTINCT destination) AS destinations
+FROM flight_segments GROUP BY flight_type, query_type
+"""
+
+STATS_ROLLUP_SQL = """
+SELECT CASE grouping(flight_type, query_type) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS level,
+       flight_type, query_type, count(*) AS segments,
+       count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) AS itineraries,
+       count(DISTINCT row(flight_type, query_type, batch_num)) AS batches
+FROM flight_segments GROUP BY ROLLUP (flight_type, query_type)
+"""
+
+BATCH_DISTRIBUTION_SQL = """
+SELECT flight_type, query_type, batch_num, count(*) AS segments
+FROM flight_segments GROUP BY flight_type, query_type, batch_num
+"""
+
+TOP_ROUTES_SQL = """
+SELECT flight_type, query_type, rank, origin, destination, segments FROM (
+  SELECT flight_type, query_type, origin, destination, count(*) AS segments,
+         row_number() OVER (PARTITION BY flight_type, query_type
+                            ORDER BY count(*) DESC, origin ASC NULLS FIRST,
+                                     destination ASC NULLS FIRST) AS rank
+  FROM flight_segments GROUP BY flight_type, query_type, origin, destination)
+WHERE rank <= 3
+"""
+
+TOP_BATCHES_SQL = """
+SELECT flight_type, query_type, rank, batch_num, segments FROM (
+  SELECT flight_type, query_type, batch_num, count(*) AS segments,
+         count(*) OVER (PARTITION BY flight_type, query_type) AS batches,
+         row_number() OVER (PARTITION BY flight_type, query_type
+                            ORDER BY count(*) DESC, batch_num ASC NULLS FIRST) AS rank
+  FROM flight_segments GROUP BY flight_type, query_type, batch_num)
+WHERE batches >= 2 AND rank <= 3
+"""
+
+TOP_SERVICE_TYPES_SQL = """
+SELECT rank, flight_type, segments FROM (
+  SELECT flight_type, count(*) AS segments,
+         row_number() OVER (ORDER BY count(*) DESC, flight_type ASC NULLS FIRST) AS rank
+  FROM flight_segments GROUP BY flight_type)
+WHERE rank <= 5
+"""
+
+DESCRIBE_SERVICE_TYPE_SQL = """
+SELECT flight_type, count(*) AS segments,
+       coalesce(flight_type IN ('A','B','C','D','E','F','G','H','J','K','L','M','O','P','Q','R',
+                                'S','T','U','V','W','X'), false) AS known
+FROM flight_segments GROUP BY flight_type
+"""
+
+NULL_PROFILE_SQL = """
+SELECT column_name, null_count FROM (
+  SELECT 'flight_type' AS column_name, count(*) FILTER (WHERE flight_type IS NULL) AS null_count FROM flight_segments
+  UNION ALL SELECT 'origin', count(*) FILTER (WHERE origin IS NULL) FROM flight_segments
+  UNION ALL SELECT 'destination', count(*) FILTER (WHERE destination IS NULL) FROM flight_segments
+  UNION ALL SELECT 'flight_id', count(*) FILTER (WHERE flight_id IS NULL) FROM flight_segments
+  UNION ALL SELECT 'airline_code', count(*) FILTER (WHERE airline_code IS NULL) FROM flight_segments
+  UNION ALL SELECT 'aircraft', count(*) FILTER (WHERE aircraft IS NULL) FROM flight_segments
+  UNION ALL SELECT 'width', count(*) FILTER (WHERE width IS NULL) FROM flight_segments
+  UNION ALL SELECT 'solution_id', count(*) FILTER (WHERE solution_id IS NULL) FROM flight_segments
+  UNION ALL SELECT 'departure_time', count(*) FILTER (WHERE departure_time IS NULL) FROM flight_segments
+  UNION ALL SELECT 'arrival_time', count(*) FILTER (WHERE arrival_time IS NULL) FROM flight_segments
+  UNION ALL SELECT 'query_type', count(*) FILTER (WHERE query_type IS NULL) FROM flight_segments
+  UNION ALL SELECT 'batch_num', count(*) FILTER (WHERE batch_num IS NULL) FROM flight_segments
+  UNION ALL SELECT 'leg_seq', count(*) FILTER (WHERE leg_seq IS NULL) FROM flight_segments)
+WHERE null_count > 0
+"""
+
+CLEANING_AUDIT_SQL = """
+SELECT count(*) AS rows_before,
+       count(*) FILTER (WHERE origin IS DISTINCT FROM '') AS rows_after,
+       count(*) - count(*) FILTER (WHERE origin IS DISTINCT FROM '') AS rows_removed,
+       CASE WHEN count(*) > 0 THEN (count(*) - count(*) FILTER (WHERE origin IS DISTINCT FROM ''))
+                                   * 100.0 / count(*) END AS removed_pct,
+       count(*) FILTER (WHERE origin IS NULL OR origin = '') AS null_or_empty_origin,
+       count(DISTINCT flight_type) FILTER (WHERE origin IS DISTINCT FROM '') AS service_types,
+       count(DISTINCT row(flight_type, query_type, batch_num, solution_id))
+           FILTER (WHERE origin IS DISTINCT FROM '') AS itineraries
+FROM flight_segments
+"""
+
+DUPLICATE_CITY_CODES_SQL = """
+SELECT code, count(*) AS rows, count(DISTINCT row(country, name)) AS distinct_rows,
+       count(DISTINCT country) AS countries
+FROM city_records WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1
+"""
+
+DISTINCT_AIRPORTS_SQL = """
+SELECT DISTINCT 'airport' AS kind, code, name, city AS detail, latitude, longitude FROM airport_records
+UNION ALL
+SELECT DISTINCT 'carrier', code, name, short_name, NULL, NULL FROM carrier_records
+"""
+
+_CITIES = """
+SELECT code AS city, struct_extract(pick, 'country') AS country_code,
+       struct_extract(pick, 'name') AS city_name FROM (
+  SELECT code, arg_min({'country': country, 'name': name},
+                       row(country IS NULL, country, name IS NULL, name)) AS pick
+  FROM city_records WHERE code IS NOT NULL GROUP BY code)
+"""
+
+_AIRPORTS = f"""
+SELECT a.code, a.name, a.city, c.country_code, a.latitude, a.longitude
+FROM (SELECT DISTINCT code, city, latitude, longitude, name FROM airport_records) a
+JOIN ({_CITIES}) c ON a.city = c.city
+"""
+
+AIRPORT_DIMENSION_SQL = f"""
+SELECT code, name, city, country_code,
+       CASE WHEN regexp_matches(latitude, {_DECIMAL}) THEN CAST(latitude AS DOUBLE) END AS latitude,
+       CASE WHEN regexp_matches(longitude, {_DECIMAL}) THEN CAST(longitude AS DOUBLE) END AS longitude
+FROM ({_AIRPORTS})
+"""
+
+ENRICH_SEGMENTS_SQL = f"""
+SELECT s.*, o.name AS origin_name, o.country_code AS origin_country_code,
+       o.latitude AS origin_latitude, o.longitude AS origin_longitude,
+       d.name AS destination_name, d.country_code AS destination_country_code,
+       d.latitude AS destination_latitude, d.longitude AS destination_longitude,
+       c.name AS airline_name
+FROM (SELECT * FROM flight_segments WHERE {_VALID_SEGMENT}) s
+JOIN ({_AIRPORTS}) o ON s.origin = o.code
+JOIN ({_AIRPORTS}) d ON s.destination = d.code
+JOIN (SELECT DISTINCT code, name, short_name FROM carrier_records) c ON s.airline_code = c.code
+"""
+
+UNKNOWN_AIRPORTS_SQL = f"""
+WITH v AS (SELECT * FROM flight_segments WHERE {_VALID_SEGMENT}),
+     sides AS (SELECT 'origin' AS side, origin AS code FROM v
+               UNION ALL SELECT 'destination', destination FROM v)
+SELECT side, code, count(*) AS segments FROM sides
+WHERE code NOT IN (SELECT code FROM airport_records WHERE code IS NOT NULL)
+GROUP BY side, code
+"""
+
+JOIN_LOSS_AUDIT_SQL = f"""
+WITH v AS (SELECT * FROM flight_segments WHERE {_VALID_SEGMENT}),
+     a AS ({_AIRPORTS}),
+     c AS (SELECT DISTINCT code, name, short_name FROM carrier_records),
+     s1 AS (SELECT v.* FROM v JOIN a ON v.origin = a.code),
+     s2 AS (SELECT s1.* FROM s1 JOIN a ON s1.destination = a.code),
+     s3 AS (SELECT s2.* FROM s2 JOIN c ON s2.airline_code = c.code),
+     n AS (SELECT (SELECT count(*) FROM v) AS n0, (SELECT count(*) FROM s1) AS n1,
+                  (SELECT count(*) FROM s2) AS n2, (SELECT count(*) FROM s3) AS n3)
+SELECT 1 AS step, 'origin' AS stage, n0 AS rows_before, n1 AS rows_after, n0 - n1 AS lost,
+       CASE WHEN n0 > 0 THEN (n3 - n0) * 100.0 / n0 END AS pct_change_overall FROM n
+UNION ALL SELECT 2, 'destination', n1, n2, n1 - n2,
+       CASE WHEN n0 > 0 THEN (n3 - n0) * 100.0 / n0 END FROM n
+UNION ALL SELECT 3, 'carrier', n2, n3, n2 - n3,
+       CASE WHEN n0 > 0 THEN (n3 - n0) * 100.0 / n0 END FROM n
+"""
