@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 # seconds, then ``Z`` or a ``+hh:mm`` / ``-hh:mm`` offset.
 LEG_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(Z|[+-]\d{2}:\d{2})$"
 
+# The same forms as a datetime pattern: the separator and the seconds are
+# optional sections.  Text is checked against the regular expression first,
+# so the pattern only ever sees accepted forms.
+LEG_TIME_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm[:ss]XXX"
+
 # Published local-time text with its offset.
 PUBLISHED_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})([+-]\d{2}:\d{2})$"
 
@@ -38,8 +43,13 @@ def local_leg_text(c: Column | str) -> Column:
 
 
 def leg_instant(c: Column | str) -> Column:
-    """UTC instant of a leg time: the local time minus its written offset."""
-    return F.try_to_timestamp(local_leg_text(c), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    """UTC instant of a leg time: the local time minus its written offset.
+
+    One pattern match and one parse per value, both JVM built-ins.
+    """
+    text = _col(c)
+    return F.when(text.rlike(LEG_TIME_PATTERN),
+                  F.try_to_timestamp(text, F.lit(LEG_TIME_FORMAT)))
 
 
 def leg_offset_minutes(c: Column | str) -> Column:

@@ -26,7 +26,7 @@ _LEG_FIELDS = [
     "flight_id", "origin", "destination", "airline_code", "airline_name", "aircraft", "width",
     "origin_name", "origin_country_code", "origin_latitude", "origin_longitude",
     "destination_name", "destination_country_code", "destination_latitude",
-    "destination_longitude", "arrival_utc", "departure_local", "arrival_local",
+    "destination_longitude", "arrival_utc", "departure_time", "arrival_time",
 ]
 
 
@@ -34,8 +34,6 @@ def _with_instants(legs: DataFrame) -> DataFrame:
     return legs.withColumns({
         "departure_utc": leg_instant("departure_time"),
         "arrival_utc": leg_instant("arrival_time"),
-        "departure_local": local_leg_text("departure_time"),
-        "arrival_local": local_leg_text("arrival_time"),
     })
 
 
@@ -107,8 +105,8 @@ def itinerary_rows(enriched: DataFrame) -> DataFrame:
         _last_present(legs, "destination_longitude").alias("destination_longitude"),
         first_departure["departure_utc"].alias("departure_utc"),
         last_arrival["arrival_utc"].alias("arrival_utc"),
-        first_departure["departure_local"].alias("departure_local"),
-        last_arrival["arrival_local"].alias("arrival_local"),
+        local_leg_text(first_departure["departure_time"]).alias("departure_local"),
+        local_leg_text(last_arrival["arrival_time"]).alias("arrival_local"),
     )
 
 

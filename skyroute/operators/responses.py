@@ -105,10 +105,11 @@ def element_rows(responses: DataFrame) -> DataFrame:
     return document_elements(responses).select("response_id", "pos", "depth", "tag", "attrs")
 
 
-def dimension_elements(responses: DataFrame) -> DataFrame:
+def dimension_elements(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Carrier, city, airport and aircraft elements at any depth, known
     attributes only, in document order."""
-    elements = xml_elements(responses).filter(F.col("tag").isin(list(DIMENSION_ATTRIBUTES)))
+    elements = elements if elements is not None else xml_elements(responses)
+    elements = elements.filter(F.col("tag").isin(list(DIMENSION_ATTRIBUTES)))
     attr = F.col("attrs")
 
     def known(tag_names: list[str], key: str) -> Column:
@@ -127,7 +128,7 @@ def dimension_elements(responses: DataFrame) -> DataFrame:
     ).dropDuplicates(["response_id", "pos"])
 
 
-def walk_state(responses: DataFrame) -> DataFrame:
+def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Element rows of the walk with the state in force at each element.
 
     Only the walk's elements and the attributes it reads cross the shuffle.
@@ -137,7 +138,8 @@ def walk_state(responses: DataFrame) -> DataFrame:
     subtree ends, so "inside" is a range test).
     """
     attr = F.col("attrs")
-    walk = xml_elements(responses).filter(F.col("tag").isin(WALK_TAGS)).select(
+    elements = elements if elements is not None else xml_elements(responses)
+    walk = elements.filter(F.col("tag").isin(WALK_TAGS)).select(
         "response_id", "pos", "end_pos", "tag",
         attr["carrier"].alias("carrier"), attr["number"].alias("number"),
         attr["origin"].alias("origin"), attr["destination"].alias("destination"),
@@ -261,11 +263,11 @@ SEGMENT_OUTPUT = [
 ]
 
 
-def ingest_candidates(responses: DataFrame) -> DataFrame:
+def ingest_candidates(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Every aircraft element inside a leg of a solution, with its solution's
     latest flight and its leg, numbered within the solution, and the reason
     it is rejected (null when it is a valid segment)."""
-    state = walk_state(responses)
+    state = walk_state(responses, elements)
     inside_leg = (F.col("leg_current") & F.col("inside_solution")
                   & (F.col("pos") <= F.col("lg.end")))
     candidates = state.filter((F.col("tag") == "aircraft") & inside_leg).select(
@@ -299,14 +301,15 @@ def ingest_segments(candidates: DataFrame) -> DataFrame:
     return candidates.filter(F.col("reason").isNull()).select(*SEGMENT_OUTPUT)
 
 
-def dimension_tables(responses: DataFrame) -> dict[str, DataFrame]:
+def dimension_tables(responses: DataFrame,
+                     elements: DataFrame | None = None) -> dict[str, DataFrame]:
     """Airports, cities and carriers harvested from the responses.
 
     Cities keep their first element per code (response, then document
     order); airports and carriers are distinct whole rows, so a code with two
     spellings keeps both.
     """
-    elements = dimension_elements(responses)
+    elements = dimension_elements(responses, elements)
     cities = first_city_per_code(elements.filter(F.col("tag") == "city").select(
         "response_id", "pos", "code", "country", "name"))
     airports = elements.filter(F.col("tag") == "airport").select(

@@ -16,7 +16,7 @@ from skyroute.functions.text import stringify
 from skyroute.functions.times import leg_instant, utc_date
 from skyroute.operators.requests import scalar_parameter
 from skyroute.session import run_folder
-from skyroute.sources.tables import read_table
+from skyroute.sources.tables import read_table, spread_input
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 def enriched_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid staged segments joined to airports, cities and carriers."""
     airports, cities, carriers = _dims(spark, data_dir)
-    return enrich.enrich_segments(segments.valid_segments(_segments(spark, data_dir)),
+    return enrich.enrich_segments(spread_input(segments.valid_segments(_segments(spark, data_dir))),
                                   airports, cities, carriers)
 
 
