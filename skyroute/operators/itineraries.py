@@ -166,9 +166,13 @@ def itineraries_by_solution_id(enriched: DataFrame) -> DataFrame:
     which aggregates map-side and sends one partial row per task and key.
     """
     timed = _with_instants(enriched)
+    # Departure instant (nulls last), request and document order; legs still
+    # tied (repeated keys) are ordered by their own values so that the result
+    # is repeatable.
     order = F.struct(
         F.col("departure_utc").isNull(), F.col("departure_utc"), F.col("flight_type"),
-        F.col("query_type"), F.col("batch_num"), F.col("leg_seq"),
+        F.col("query_type"), F.col("batch_num"), F.col("leg_seq"), F.col("flight_id"),
+        F.col("origin"), F.col("destination"), F.col("arrival_utc"),
     )
     arrival_order = F.when(F.col("arrival_utc").isNotNull(), order)
     rolled = timed.groupBy("solution_id").agg(

@@ -437,3 +437,179 @@ UNION ALL SELECT 2, 'destination', n1, n2, n1 - n2,
 UNION ALL SELECT 3, 'carrier', n2, n3, n2 - n3,
        CASE WHEN n0 > 0 THEN (n3 - n0) * 100.0 / n0 END FROM n
 """
+
+
+def _instant_sql(column: str) -> str:
+    """SQL for the UTC instant of a leg time in one of the accepted forms."""
+    return (
+        f"CASE WHEN regexp_matches({column}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:"
+        f"[0-9]{{2}}(:[0-9]{{2}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "
+        f"try_strptime(regexp_replace({column}, 'Z$', '+00:00'), ['%Y-%m-%dT%H:%M%z', "
+        f"'%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%d %H:%M%z', '%Y-%m-%d %H:%M:%S%z']) END"
+    )
+
+
+def _offset_sql(column: str) -> str:
+    instant = _instant_sql(column)
+    return (
+        f"CASE WHEN {instant} IS NOT NULL THEN CASE WHEN {column} LIKE '%Z' THEN 0 ELSE "
+        f"(CASE WHEN substr({column}, -6, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({column}, -5, 2) AS INTEGER) * 60 + CAST(substr({column}, -2, 2) AS INTEGER))"
+        f" END END"
+    )
+
+
+PARSE_LEG_TIMES_SQL = f"""
+SELECT flight_type, query_type, batch_num, solution_id, leg_seq,
+       {_instant_sql('departure_time')} AS departure_utc,
+       {_instant_sql('arrival_time')} AS arrival_utc,
+       {_offset_sql('departure_time')} AS departure_offset_minutes,
+       {_offset_sql('arrival_time')} AS arrival_offset_minutes
+FROM flight_segments
+"""
+
+STRINGIFY_SQL = """
+SELECT coalesce(flight_type, 'None') AS flight_type, coalesce(origin, 'None') AS origin,
+       coalesce(destination, 'None') AS destination, coalesce(flight_id, 'None') AS flight_id,
+       coalesce(airline_code, 'None') AS airline_code, coalesce(aircraft, 'None') AS aircraft,
+       coalesce(width, 'None') AS width,
+       coalesce(CAST(solution_id AS VARCHAR), 'None') AS solution_id,
+       coalesce(departure_time, 'None') AS departure_time,
+       coalesce(arrival_time, 'None') AS arrival_time, coalesce(query_type, 'None') AS query_type,
+       coalesce(CAST(batch_num AS VARCHAR), 'None') AS batch_num,
+       coalesce(CAST(leg_seq AS VARCHAR), 'None') AS leg_seq
+FROM flight_segments
+"""
+
+# Legs in itinerary order: departure instant (nulls last), document order,
+# then every remaining leg value so that the order is repeatable.
+_LEG_ORDER = """dep ASC NULLS LAST, leg_seq ASC NULLS FIRST, flight_id ASC NULLS FIRST,
+    origin ASC NULLS FIRST, destination ASC NULLS FIRST, airline_code ASC NULLS FIRST,
+    airline_name ASC NULLS FIRST, aircraft ASC NULLS FIRST, width ASC NULLS FIRST,
+    origin_name ASC NULLS FIRST, origin_country_code ASC NULLS FIRST,
+    origin_latitude ASC NULLS FIRST, origin_longitude ASC NULLS FIRST,
+    destination_name ASC NULLS FIRST, destination_country_code ASC NULLS FIRST,
+    destination_latitude ASC NULLS FIRST, destination_longitude ASC NULLS FIRST,
+    arr ASC NULLS FIRST, departure_time ASC NULLS FIRST, arrival_time ASC NULLS FIRST"""
+
+_TIMED_LEGS = f"""
+SELECT *, {_instant_sql('departure_time')} AS dep, {_instant_sql('arrival_time')} AS arr
+FROM ({ENRICH_SEGMENTS_SQL})
+"""
+
+
+def _first(column: str) -> str:
+    return f"list_filter(list({column} ORDER BY {_LEG_ORDER}), lambda x: x IS NOT NULL)[1]"
+
+
+def _last(column: str) -> str:
+    return f"list_filter(list({column} ORDER BY {_LEG_ORDER}), lambda x: x IS NOT NULL)[-1]"
+
+
+_ITINERARY_ROWS = f"""
+SELECT flight_type, query_type, batch_num, solution_id, CAST(count(*) AS INTEGER) AS num_legs,
+       list(flight_id ORDER BY {_LEG_ORDER}) AS flights,
+       list(airline_code ORDER BY {_LEG_ORDER}) AS airline_codes,
+       list(airline_name ORDER BY {_LEG_ORDER}) AS airline_names,
+       list(aircraft ORDER BY {_LEG_ORDER}) AS aircraft,
+       list(width ORDER BY {_LEG_ORDER}) AS widths,
+       {_first('origin')} AS origin_iata, {_first('origin_name')} AS origin_name,
+       {_first('origin_country_code')} AS origin_country_code,
+       {_first('destination')} AS first_stop, {_first('destination_name')} AS via_name,
+       {_last('destination')} AS destination_iata,
+       {_last('destination_name')} AS destination_name,
+       {_last('destination_country_code')} AS destination_country_code,
+       min(dep) AS departure_utc, {_last('arr')} AS arrival_utc
+FROM ({_TIMED_LEGS})
+GROUP BY flight_type, query_type, batch_num, solution_id
+"""
+
+ITINERARIES_SQL = f"""
+SELECT flight_type, query_type, batch_num, solution_id, num_legs, flights, airline_codes,
+       airline_names, aircraft, widths, origin_iata, origin_name, origin_country_code,
+       CASE WHEN first_stop IS DISTINCT FROM destination_iata THEN first_stop END AS via_iata,
+       via_name, destination_iata, destination_name, destination_country_code, departure_utc,
+       arrival_utc
+FROM ({_ITINERARY_ROWS})
+"""
+
+VIA_AIRPORT_SQL = f"""
+SELECT flight_type, query_type, batch_num, solution_id, first_stop, destination_iata,
+       CASE WHEN first_stop IS DISTINCT FROM destination_iata THEN first_stop END AS via_iata
+FROM ({_ITINERARY_ROWS})
+"""
+
+_DURATIONS = f"""
+SELECT *, CAST(epoch(arrival_utc) - epoch(departure_utc) AS BIGINT) AS duration_seconds,
+       sign(CAST(epoch(arrival_utc) - epoch(departure_utc) AS BIGINT))
+         * floor((abs(CAST(epoch(arrival_utc) - epoch(departure_utc) AS BIGINT)) * 2 + 36) / 72)
+         / 100.0 AS duration_hours
+FROM ({_ITINERARY_ROWS})
+"""
+
+ITINERARY_DURATION_SQL = f"""
+SELECT flight_type, query_type, batch_num, solution_id, duration_seconds, duration_hours
+FROM ({_DURATIONS})
+"""
+
+ENRICH_COUNTRIES_SQL = f"""
+SELECT i.flight_type, i.query_type, i.batch_num, i.solution_id, i.origin_country_code,
+       o.name AS origin_country, i.destination_country_code, d.name AS destination_country
+FROM ({_ITINERARY_ROWS}) i
+JOIN country_codes o ON i.origin_country_code = o.code
+JOIN country_codes d ON i.destination_country_code = d.code
+"""
+
+ROUTE_COUNT_ALL_PAIRS_SQL = f"""
+SELECT origin_country, destination_country, count(*) AS route_count
+FROM ({ENRICH_COUNTRIES_SQL}) GROUP BY origin_country, destination_country
+"""
+
+ORDER_LEGS_SQL = f"""
+SELECT flight_type, query_type, batch_num, solution_id,
+       CAST(row_number() OVER (PARTITION BY flight_type, query_type, batch_num, solution_id
+                               ORDER BY {_LEG_ORDER}) AS INTEGER) AS leg_order,
+       leg_seq, flight_id, origin, destination, dep AS departure_utc
+FROM ({_TIMED_LEGS})
+"""
+
+STOPS_HISTOGRAM_SQL = f"""
+SELECT num_legs, count(*) AS itineraries, count(*) * 100.0 / sum(count(*)) OVER () AS pct
+FROM ({_ITINERARY_ROWS}) GROUP BY num_legs
+"""
+
+DURATION_SUMMARY_SQL = f"""
+SELECT count(duration_hours) AS with_duration, avg(duration_hours) AS mean_hours,
+       min(duration_hours) AS min_hours, max(duration_hours) AS max_hours
+FROM ({_DURATIONS})
+"""
+
+ROLLUP_AUDIT_SQL = f"""
+WITH before AS (SELECT * FROM ({ENRICH_SEGMENTS_SQL})),
+     after AS (SELECT * FROM ({_ITINERARY_ROWS}))
+SELECT (SELECT count(*) FROM before) AS segments_before,
+       (SELECT count(DISTINCT row(flight_type, query_type, batch_num, solution_id)) FROM before)
+           AS itineraries_before,
+       (SELECT count(*) FROM after) AS rows_after,
+       CASE WHEN (SELECT count(*) FROM after) > 0
+            THEN (SELECT count(*) FROM before) / (SELECT count(*) FROM after) END
+           AS segments_per_itinerary
+"""
+
+_SOLUTION_ORDER = """dep ASC NULLS LAST, flight_type ASC NULLS FIRST, query_type ASC NULLS FIRST,
+    batch_num ASC NULLS FIRST, leg_seq ASC NULLS FIRST, flight_id ASC NULLS FIRST,
+    origin ASC NULLS FIRST, destination ASC NULLS FIRST, arr ASC NULLS FIRST"""
+
+ITINERARIES_BY_SOLUTION_ID_SQL = f"""
+SELECT solution_id, num_legs, origin_iata, destination_iata, departure_utc, arrival_utc,
+       sign(CAST(epoch(arrival_utc) - epoch(departure_utc) AS BIGINT))
+         * floor((abs(CAST(epoch(arrival_utc) - epoch(departure_utc) AS BIGINT)) * 2 + 36) / 72)
+         / 100.0 AS duration_hours
+FROM (
+  SELECT solution_id, CAST(count(*) AS INTEGER) AS num_legs,
+         list(origin ORDER BY {_SOLUTION_ORDER})[1] AS origin_iata,
+         list(destination ORDER BY {_SOLUTION_ORDER})[-1] AS destination_iata,
+         min(dep) AS departure_utc,
+         list_filter(list(arr ORDER BY {_SOLUTION_ORDER}), lambda x: x IS NOT NULL)[-1] AS arrival_utc
+  FROM ({_TIMED_LEGS}) GROUP BY solution_id)
+"""
