@@ -117,3 +117,72 @@ WHERE regexp_matches(updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-
   AND try_strptime(updated, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 GROUP BY ALL
 """
+
+_PUBLISHED_TIME = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$'"
+
+
+def _decimal_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_matches({column}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') "
+            f"THEN CAST({column} AS DOUBLE) END")
+
+
+def _published_instant_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_matches({column}, {_PUBLISHED_TIME}) "
+            f"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S%z') END")
+
+
+TYPED_CASTS_SQL = f"""
+SELECT flights, TRY_CAST(num_stops AS INTEGER) AS num_stops,
+       {_decimal_sql('origin_latitude')} AS origin_latitude,
+       {_decimal_sql('origin_longitude')} AS origin_longitude,
+       {_decimal_sql('via_latitude')} AS via_latitude,
+       {_decimal_sql('via_longitude')} AS via_longitude,
+       {_decimal_sql('destination_latitude')} AS destination_latitude,
+       {_decimal_sql('destination_longitude')} AS destination_longitude,
+       {_decimal_sql('duration_dt')} AS duration_seconds,
+       {_decimal_sql('duration')} AS duration_hours,
+       {_published_instant_sql('departure_dt')} AS departure_dt,
+       {_published_instant_sql('arrival_dt')} AS arrival_dt,
+       CASE WHEN regexp_matches(updated, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+            THEN try_strptime(updated, '%Y-%m-%d %H:%M:%S') END AS updated
+FROM published_routes
+"""
+
+_BUSIEST_PAIR = """
+SELECT origin_country, destination_country FROM published_routes
+GROUP BY origin_country, destination_country
+ORDER BY count(*) DESC, origin_country ASC NULLS FIRST, destination_country ASC NULLS FIRST
+LIMIT 1
+"""
+
+ROUTE_COUNT_SQL = f"""
+SELECT p.origin_country, p.destination_country, count(*) AS route_count
+FROM published_routes p JOIN ({_BUSIEST_PAIR}) b
+  ON p.origin_country = b.origin_country AND p.destination_country = b.destination_country
+GROUP BY p.origin_country, p.destination_country
+"""
+
+_OTHER_COLUMNS = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in [
+        "flight_type", "num_stops", "origin_airport_name", "origin_iso_country_code",
+        "origin_latitude", "origin_longitude", "via_iata", "via_airport_name",
+        "destination_airport_name", "via_iso_country_code", "destination_iso_country_code",
+        "via_latitude", "destination_latitude", "via_longitude", "destination_longitude",
+        "airline_codes", "airline_names", "aircrafts", "widths", "arrival_dt", "origin_country",
+        "destination_country", "duration_dt", "duration", "departure_time_local",
+        "arrival_time_local", "flight_num", "airline_iata", "arrival_time_hour", "origin_closed",
+        "destination_closed", "country_alert_updated", "alert_date", "alert_time", "message",
+        "mode", "current_capacity_status", "current_capacity_status_ind",
+        "passenger_flight_capacity_pct_change", "passenger_flight_capacity_pct_change_num",
+        "freighter_capacity_pct_change", "freighter_capacity_pct_change_num", "dummy_column_4",
+        "dummy_column_5", "dummy_column_6", "updated"])
+
+SEARCH_PAGE_SQL = f"""
+SELECT position, flights, departure_dt, total_pages FROM (
+  SELECT row_number() OVER (ORDER BY departure_dt ASC NULLS FIRST, flights ASC NULLS FIRST,
+                                     origin_iata ASC NULLS FIRST,
+                                     destination_iata ASC NULLS FIRST, {_OTHER_COLUMNS}) AS position,
+         flights, departure_dt, CAST(ceil(count(*) OVER () / 100) AS BIGINT) AS total_pages
+  FROM published_routes)
+WHERE position <= 100
+"""

@@ -76,3 +76,9 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+TABLE_CENSUS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {name})) AS columns FROM {name}"
+    for name in CENSUS_TABLES)

@@ -140,3 +140,34 @@ UNION ALL SELECT 'search_parameters' AS sheet, row_pos, 'value' AS column_name,
 UNION ALL SELECT 'service_types' AS sheet, row_pos, 'code' AS column_name, code AS value FROM service_types
 UNION ALL SELECT 'service_types' AS sheet, row_pos, 'selected' AS column_name, selected AS value FROM service_types
 """
+
+PARAMETER_MAP_SQL = """
+SELECT element, map_from_entries(list({'k': attribute, 'v': value} ORDER BY attribute)) AS params
+FROM (SELECT element, attribute, struct_extract(arg_max({'v': value}, row_pos), 'v') AS value
+      FROM search_parameters
+      WHERE element IS NOT NULL AND attribute IS NOT NULL GROUP BY element, attribute)
+GROUP BY element
+"""
+
+REQUEST_BATCHES_SQL = f"""
+WITH sides AS ({REQUEST_SIDES_SQL})
+SELECT p.query_type, CAST(floor((p.position - 1) / 15) + 1 AS INTEGER) AS batch_num,
+       list(p.iata_code ORDER BY p.position) AS codes,
+       CAST(coalesce(max(s.n), 0) AS INTEGER) AS secondary_count
+FROM sides p
+LEFT JOIN (SELECT query_type, count(*) AS n FROM sides WHERE side = 'secondary'
+           GROUP BY query_type) s ON p.query_type = s.query_type
+WHERE p.side = 'primary'
+GROUP BY p.query_type, floor((p.position - 1) / 15) + 1
+"""
+
+REQUEST_GRID_SQL = f"""
+WITH services AS ({SELECTED_SERVICE_TYPES_SQL}),
+     batches AS ({REQUEST_BATCHES_SQL})
+SELECT s.code AS flight_type, b.query_type, b.batch_num, CAST(len(b.codes) AS INTEGER)
+           AS primary_count,
+       CAST(row_number() OVER (ORDER BY s.position,
+                                        CASE b.query_type WHEN 'ORIGIN' THEN 0 ELSE 1 END,
+                                        b.batch_num) AS INTEGER) AS request_order
+FROM services s, batches b
+"""
