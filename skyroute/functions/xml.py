@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
-from skyroute.sources.tables import spread_input
-
 # Element rows: position in pre-order from 1, position of the element's last
 # descendant (so "inside" is a range test), depth (root is 0), name without
 # namespace and every attribute as written after entity decoding.
@@ -83,10 +81,9 @@ def xml_elements(responses: DataFrame) -> DataFrame:
     """One row per element of every well-formed ``body``; malformed bodies give none.
 
     ``responses`` needs ``response_id`` and ``body``.  Each document is parsed
-    by the task that reads it, so parallelism follows the number of documents.
+    by the task that holds it, so parallelism follows the number of documents.
     """
-    documents = spread_input(responses.select("response_id", "body"))
-    return documents.mapInPandas(_element_batches, ELEMENT_SCHEMA)
+    return responses.select("response_id", "body").mapInPandas(_element_batches, ELEMENT_SCHEMA)
 
 
 @pandas_udf(BooleanType())

@@ -1,7 +1,8 @@
 """Landed schedule responses: file keys, well-formedness, and flattening.
 
 Flattening works on element rows (see :mod:`skyroute.functions.xml`).
-Element rows are shuffled once, by response, and one window pass in
+Repeated landings are dropped before parsing, element rows are shuffled
+once, by response, and one window pass in
 document order carries the state the original walk kept in variables: the
 current solution, the latest flight and the latest leg.  The window's grain
 is one document, which a single task already holds whole as its body text,
@@ -90,15 +91,21 @@ def distinct_payloads(responses: DataFrame) -> DataFrame:
         "response_id", "flight_type", "query_type", "batch_num", "fetched_at", "body")
 
 
-def document_elements(responses: DataFrame) -> DataFrame:
-    """Element rows of every distinct well-formed response.
+def distinct_documents(responses: DataFrame) -> DataFrame:
+    """One (response_id, body) per landed response.
 
-    Repeated landings (same response_id) parse to identical rows, which are
-    dropped after the one shuffle by response that the walk needs anyway.
+    Rows equal in response_id are copies, so one copy is kept.  Copies are
+    dropped map-side before the shuffle, so a response landed many times
+    still sends at most one copy per task; the shuffle also spreads the
+    documents over all tasks for parsing.
     """
-    elements = xml_elements(responses)
-    return (elements.repartition("response_id")
-            .dropDuplicates(["response_id", "pos"]))
+    return responses.select("response_id", "body").dropDuplicates(["response_id"])
+
+
+def document_elements(responses: DataFrame) -> DataFrame:
+    """Element rows of every distinct well-formed response, clustered by
+    response for the windows that walk them."""
+    return xml_elements(distinct_documents(responses)).repartition("response_id")
 
 
 def element_rows(responses: DataFrame) -> DataFrame:
@@ -108,7 +115,8 @@ def element_rows(responses: DataFrame) -> DataFrame:
 def dimension_elements(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Carrier, city, airport and aircraft elements at any depth, known
     attributes only, in document order."""
-    elements = elements if elements is not None else xml_elements(responses)
+    if elements is None:
+        elements = xml_elements(distinct_documents(responses))
     elements = elements.filter(F.col("tag").isin(list(DIMENSION_ATTRIBUTES)))
     attr = F.col("attrs")
 
@@ -125,7 +133,7 @@ def dimension_elements(responses: DataFrame, elements: DataFrame | None = None)
         known(["airport"], "latitude").alias("latitude"),
         known(["airport"], "longitude").alias("longitude"),
         known(["aircraft"], "width").alias("width"),
-    ).dropDuplicates(["response_id", "pos"])
+    )
 
 
 def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
@@ -138,7 +146,8 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
     subtree ends, so "inside" is a range test).
     """
     attr = F.col("attrs")
-    elements = elements if elements is not None else xml_elements(responses)
+    if elements is None:
+        elements = xml_elements(distinct_documents(responses))
     walk = elements.filter(F.col("tag").isin(WALK_TAGS)).select(
         "response_id", "pos", "end_pos", "tag",
         attr["carrier"].alias("carrier"), attr["number"].alias("number"),
@@ -146,7 +155,7 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
         attr["departure"].alias("departure"), attr["arrival"].alias("arrival"),
         attr["name"].alias("aircraft"), attr["width"].alias("width"),
     )
-    walk = walk.repartition("response_id").dropDuplicates(["response_id", "pos"])
+    walk = walk.repartition("response_id")
     document = Window.partitionBy("response_id")
     w = document.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tag = F.col("tag")

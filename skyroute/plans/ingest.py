@@ -102,8 +102,10 @@ def ingest_responses(responses: DataFrame, root: str) -> dict[str, int]:
                 *[F.lit(None).cast(dict(candidates.dtypes)[c]).alias(c) for c in SEGMENT_OUTPUT],
                 F.lit(attempt).alias("attempt"))
             written = segments.count()
-            (segments.repartition("flight_type", "query_type").write.mode("append")
-             .partitionBy("flight_type", "query_type").parquet(_table(root, "segments")))
+            # Written where the rows are (grouped by response), so a dominant
+            # service type is still spread over many writing tasks.
+            (segments.write.mode("append").partitionBy("flight_type", "query_type")
+             .parquet(_table(root, "segments")))
             quarantine = rejected.unionByName(malformed)
             quarantined = quarantine.count()
             quarantine.write.mode("append").parquet(_table(root, "quarantine"))

@@ -17,10 +17,14 @@ def _read_back(df: DataFrame, path: str, schema: StructType) -> DataFrame:
 
 def write_partitioned_archive(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` below ``path`` partitioned by service and query type and
-    return the archive as read back."""
+    return the archive as read back.
+
+    Rows are written where they are: every task writes its own file for each
+    partition value it holds, so a service type with a large share of the
+    payloads is still written by many tasks.
+    """
     schema = df.schema
-    (df.repartition(*ARCHIVE_PARTITIONS).write.mode("errorifexists")
-     .partitionBy(*ARCHIVE_PARTITIONS).parquet(path))
+    df.write.mode("errorifexists").partitionBy(*ARCHIVE_PARTITIONS).parquet(path)
     return _read_back(df, path, schema)
 
 
