@@ -9,15 +9,23 @@ windows, joins and aggregates over these rows.
 
 from __future__ import annotations
 
+import sys
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
+# The functions below run in Python workers.  They are shipped by value with
+# each task, so executors need only pandas and the standard library, not
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Element rows: position in pre-order from 1, position of the element's last
 # descendant (so "inside" is a range test), depth (root is 0), name without
 # namespace and every attribute as written after entity decoding.
@@ -41,40 +49,66 @@ def parse_document(body: str | None) -> ET.Element | None:
         return None
 
 
-def _walk(root: ET.Element, out: dict[str, list]) -> None:
-    """Append the elements of one tree to ``out`` in pre-order."""
-    stack: list[tuple[ET.Element, int, bool]] = [(root, 0, False)]
-    pos = 0
+def _document_rows(body: str | None) -> dict[str, list] | None:
+    """Column lists of one document's elements in pre-order, or None when the
+    body is not one well-formed document.  One pass of start and end events;
+    no tree is built."""
+    if body is None:
+        return None
+    rows: dict[str, list] = {k: [] for k in ("pos", "end_pos", "depth", "tag", "keys", "values",
+                                             "counts")}
+    parser = ET.XMLPullParser(("start", "end"))
     open_rows: list[int] = []
-    while stack:
-        node, depth, closing = stack.pop()
-        if closing:
-            out["end_pos"][open_rows.pop()] = pos
-            continue
-        pos += 1
-        open_rows.append(len(out["pos"]))
-        out["pos"].append(pos)
-        out["end_pos"].append(pos)
-        out["depth"].append(depth)
-        out["tag"].append(_local_name(node.tag) if isinstance(node.tag, str) else "")
-        out["attrs"].append(dict(node.attrib))
-        stack.append((node, depth, True))
-        for child in reversed(list(node)):
-            if isinstance(child.tag, str):
-                stack.append((child, depth + 1, False))
-
-
-def _element_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    try:
+        parser.feed(body)
+        parser.close()
+        for event, node in parser.read_events():
+            if event == "start":
+                open_rows.append(len(rows["pos"]))
+                rows["pos"].append(len(rows["pos"]) + 1)
+                rows["end_pos"].append(0)
+                rows["depth"].append(len(open_rows) - 1)
+                rows["tag"].append(_local_name(node.tag))
+                rows["keys"].extend(node.attrib.keys())
+                rows["values"].extend(node.attrib.values())
+                rows["counts"].append(len(node.attrib))
+            else:
+                rows["end_pos"][open_rows.pop()] = len(rows["pos"])
+    except (ET.ParseError, ValueError):
+        return None
+    return rows
+
+
+_ELEMENT_ARROW = pa.schema([
+    ("response_id", pa.int64()), ("pos", pa.int32()), ("end_pos", pa.int32()),
+    ("depth", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
+])
+
+
+def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ("response_id", "pos", "end_pos", "depth", "tag", "keys", "values")
     for batch in batches:
-        for response_id, body in zip(batch["response_id"], batch["body"]):
-            root = parse_document(body)
-            if root is None:
+        out: dict[str, list] = {k: [] for k in columns}
+        offsets = [0]
+        ids = batch.column("response_id").to_pylist()
+        bodies = batch.column("body").to_pylist()
+        for response_id, body in zip(ids, bodies):
+            rows = _document_rows(body)
+            if rows is None:
                 continue
-            out: dict[str, list] = {k: [] for k in ("pos", "end_pos", "depth", "tag", "attrs")}
-            _walk(root, out)
-            frame = pd.DataFrame(out)
-            frame.insert(0, "response_id", response_id)
-            yield frame
+            out["response_id"].extend([response_id] * len(rows["pos"]))
+            for key in ("pos", "end_pos", "depth", "tag", "keys", "values"):
+                out[key].extend(rows[key])
+            for count in rows["counts"]:
+                offsets.append(offsets[-1] + count)
+        attrs = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()),
+                                        pa.array(out["keys"], pa.string()),
+                                        pa.array(out["values"], pa.string()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out["response_id"], pa.int64()), pa.array(out["pos"], pa.int32()),
+             pa.array(out["end_pos"], pa.int32()), pa.array(out["depth"], pa.int32()),
+             pa.array(out["tag"], pa.string()), attrs],
+            schema=_ELEMENT_ARROW)
 
 
 def xml_elements(responses: DataFrame) -> DataFrame:
@@ -82,8 +116,9 @@ def xml_elements(responses: DataFrame) -> DataFrame:
 
     ``responses`` needs ``response_id`` and ``body``.  Each document is parsed
     by the task that holds it, so parallelism follows the number of documents.
+    Rows are built as Arrow arrays, batch by batch.
     """
-    return responses.select("response_id", "body").mapInPandas(_element_batches, ELEMENT_SCHEMA)
+    return responses.select("response_id", "body").mapInArrow(_element_batches, ELEMENT_SCHEMA)
 
 
 @pandas_udf(BooleanType())
