@@ -93,3 +93,19 @@ def test_streams_match_batch_and_survive_restart(spark, data_root, tmp_path):
     streamed = run_stream_ingest(spark, data_dir, store, str(tmp_path / "ckpt2"), glob)
     batch = ingest_segments(ingest_candidates(latest_responses(landed)))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_empty_refresh_publishes_empty_tables(spark, data_root, tmp_path):
+    from skyroute.plans.refresh import run_route_refresh, run_segment_refresh
+    data_dir = f"{data_root}/sf0.01"
+    staged = read_table(spark, data_dir, "flight_segments").limit(0)
+    dims = [read_table(spark, data_dir, n) for n in
+            ("airport_records", "city_records", "carrier_records", "country_codes")]
+    result = run_segment_refresh(spark, staged, *dims, folder=str(tmp_path / "segments"))
+    assert result.itineraries.count() == 0
+    assert result.outputs["latest"].first().row_count == 0
+    assert result.outputs["snapshot"].first().row_count == 0
+    landed = read_table(spark, data_dir, "schedule_responses").limit(0)
+    routes = run_route_refresh(spark, landed, dims[3], folder=str(tmp_path / "routes"))
+    assert routes.itineraries.count() == 0
+    assert routes.outputs["latest"].first().column_count == 50
