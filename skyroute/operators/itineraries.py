@@ -43,70 +43,69 @@ def _leg_struct() -> Column:
         F.col("departure_utc").alias("departure_utc"),
         F.col("leg_seq").alias("leg_seq"),
         *[F.col(c).alias(c) for c in _LEG_FIELDS],
+        # The arrival text of legs whose arrival parses, for the last arrival.
+        F.when(F.col("arrival_utc").isNotNull(), F.col("arrival_time")).alias("timed_arrival"),
     )
 
 
-def _values(legs: Column, field: str) -> Column:
-    return F.transform(legs, lambda leg: leg[field])
+def _values(field: str) -> Column:
+    """One field of every leg, in leg order (an array of the struct field)."""
+    return F.col(f"legs.{field}")
 
 
-def _present(legs: Column, field: str) -> Column:
-    return F.filter(_values(legs, field), lambda v: v.isNotNull())
+def _first_present(field: str) -> Column:
+    return F.get(F.array_compact(_values(field)), 0)
 
 
-def _first_present(legs: Column, field: str) -> Column:
-    return F.get(_present(legs, field), 0)
-
-
-def _last_present(legs: Column, field: str) -> Column:
-    values = _present(legs, field)
-    return F.get(values, F.size(values) - 1)
+def _last_present(field: str) -> Column:
+    return F.try_element_at(F.array_compact(_values(field)), F.lit(-1))
 
 
 def itinerary_rows(enriched: DataFrame) -> DataFrame:
     """All itinerary values, coordinates and local times included.
 
     ``enriched`` has the columns of :func:`skyroute.operators.enrich.enrich_segments`.
+    Values are read off the sorted leg list with field extraction and
+    ``array_compact``, so no per-row lambda runs.
     """
     grouped = _with_instants(enriched).groupBy(*ITINERARY_KEY).agg(
         F.array_sort(F.collect_list(_leg_struct())).alias("legs")
     )
-    legs = F.col("legs")
-    timed_departures = F.filter(legs, lambda leg: leg["departure_utc"].isNotNull())
-    timed_arrivals = F.filter(legs, lambda leg: leg["arrival_utc"].isNotNull())
-    first_departure = F.get(timed_departures, 0)
-    last_arrival = F.get(timed_arrivals, F.size(timed_arrivals) - 1)
-    destination_iata = _last_present(legs, "destination")
-    first_stop = _first_present(legs, "destination")
+    destination_iata = _last_present("destination")
+    first_stop = _first_present("destination")
+    # Departures sort first with nulls last, so the first leg holds the
+    # first departure whenever any leg has one.
+    first_leg = F.get(F.col("legs"), 0)
     return grouped.select(
         *ITINERARY_KEY,
-        F.size(legs).cast("int").alias("num_legs"),
-        _values(legs, "flight_id").alias("flights"),
-        _values(legs, "airline_code").alias("airline_codes"),
-        _values(legs, "airline_name").alias("airline_names"),
-        _values(legs, "aircraft").alias("aircraft"),
-        _values(legs, "width").alias("widths"),
-        _first_present(legs, "origin").alias("origin_iata"),
-        _first_present(legs, "origin_name").alias("origin_name"),
-        _first_present(legs, "origin_country_code").alias("origin_country_code"),
-        _first_present(legs, "origin_latitude").alias("origin_latitude"),
-        _first_present(legs, "origin_longitude").alias("origin_longitude"),
+        F.size("legs").cast("int").alias("num_legs"),
+        _values("flight_id").alias("flights"),
+        _values("airline_code").alias("airline_codes"),
+        _values("airline_name").alias("airline_names"),
+        _values("aircraft").alias("aircraft"),
+        _values("width").alias("widths"),
+        _first_present("origin").alias("origin_iata"),
+        _first_present("origin_name").alias("origin_name"),
+        _first_present("origin_country_code").alias("origin_country_code"),
+        _first_present("origin_latitude").alias("origin_latitude"),
+        _first_present("origin_longitude").alias("origin_longitude"),
         first_stop.alias("first_stop"),
         F.when(first_stop != destination_iata, first_stop)
         .when(destination_iata.isNull(), first_stop).alias("via_iata"),
-        _first_present(legs, "destination_name").alias("via_name"),
-        _first_present(legs, "destination_country_code").alias("via_country_code"),
-        _first_present(legs, "destination_latitude").alias("via_latitude"),
-        _first_present(legs, "destination_longitude").alias("via_longitude"),
+        _first_present("destination_name").alias("via_name"),
+        _first_present("destination_country_code").alias("via_country_code"),
+        _first_present("destination_latitude").alias("via_latitude"),
+        _first_present("destination_longitude").alias("via_longitude"),
         destination_iata.alias("destination_iata"),
-        _last_present(legs, "destination_name").alias("destination_name"),
-        _last_present(legs, "destination_country_code").alias("destination_country_code"),
-        _last_present(legs, "destination_latitude").alias("destination_latitude"),
-        _last_present(legs, "destination_longitude").alias("destination_longitude"),
-        first_departure["departure_utc"].alias("departure_utc"),
-        last_arrival["arrival_utc"].alias("arrival_utc"),
-        local_leg_text(first_departure["departure_time"]).alias("departure_local"),
-        local_leg_text(last_arrival["arrival_time"]).alias("arrival_local"),
+        _last_present("destination_name").alias("destination_name"),
+        _last_present("destination_country_code").alias("destination_country_code"),
+        _last_present("destination_latitude").alias("destination_latitude"),
+        _last_present("destination_longitude").alias("destination_longitude"),
+        first_leg["departure_utc"].alias("departure_utc"),
+        _last_present("arrival_utc").alias("arrival_utc"),
+        F.when(first_leg["departure_utc"].isNotNull(),
+               local_leg_text(first_leg["departure_time"])).alias("departure_local"),
+        local_leg_text(_last_present("timed_arrival")).alias("arrival_local"),
     )
 
 
