@@ -128,7 +128,7 @@ def _decimal_sql(column: str) -> str:
 
 def _published_instant_sql(column: str) -> str:
     return (f"CASE WHEN regexp_matches({column}, {_PUBLISHED_TIME}) "
-            f"THEN try_strptime({column}, '%Y-%m-%d %H:%M:%S%z') END")
+            f"THEN timezone('UTC', try_strptime({column}, '%Y-%m-%d %H:%M:%S%z')) END")
 
 
 TYPED_CASTS_SQL = f"""

@@ -444,8 +444,9 @@ def _instant_sql(column: str) -> str:
     return (
         f"CASE WHEN regexp_matches({column}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:"
         f"[0-9]{{2}}(:[0-9]{{2}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN "
-        f"try_strptime(regexp_replace({column}, 'Z$', '+00:00'), ['%Y-%m-%dT%H:%M%z', "
-        f"'%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%d %H:%M%z', '%Y-%m-%d %H:%M:%S%z']) END"
+        f"timezone('UTC', try_strptime(regexp_replace({column}, 'Z$', '+00:00'), "
+        f"['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%d %H:%M%z', "
+        f"'%Y-%m-%d %H:%M:%S%z'])) END"
     )
 
 
