@@ -183,3 +183,28 @@ def page_of(rows: DataFrame, order: list[Column], page: int, size: int) -> DataF
     window = Window.orderBy(*order)
     return (rows.orderBy(*order).offset((page - 1) * size).limit(size)
             .withColumn("position", F.row_number().over(window) + (page - 1) * size))
+
+
+def publish_diff(published: DataFrame) -> DataFrame:
+    """Itineraries per country pair on the latest run day against the run day
+    before it, with the change; pairs present on either day appear.
+
+    Rows are counted per day and pair first (map-side), the two newest days
+    are picked from the distinct days (one row per day), and both days'
+    counts are laid side by side in one more aggregate.
+    """
+    counted = published.select(
+        utc_date(utc_wall_clock_instant("updated")).alias("run_date"),
+        "origin_country", "destination_country",
+    ).filter(F.col("run_date").isNotNull()).groupBy(
+        "run_date", "origin_country", "destination_country").agg(F.count(F.lit(1)).alias("n"))
+    newest = Window.orderBy(F.col("run_date").desc())
+    two_days = (counted.select("run_date").distinct()
+                .withColumn("age", F.row_number().over(newest)).filter(F.col("age") <= 2))
+    return (
+        counted.join(two_days, "run_date", "inner")
+        .groupBy("origin_country", "destination_country")
+        .agg(F.sum(F.when(F.col("age") == 2, F.col("n")).otherwise(0)).alias("previous_count"),
+             F.sum(F.when(F.col("age") == 1, F.col("n")).otherwise(0)).alias("latest_count"))
+        .withColumn("change", F.col("latest_count") - F.col("previous_count"))
+    )

@@ -202,3 +202,19 @@ def table_census(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def carrier_share(valid: DataFrame) -> DataFrame:
+    """Each carrier's legs and distinct routes within each service type, with
+    its share of the service type's legs.
+
+    Legs are counted per carrier first (map-side, so a dominant carrier is
+    pre-counted in every task); the service-type total is a window over the
+    small per-carrier table.
+    """
+    per_carrier = valid.groupBy("flight_type", "airline_code").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_distinct(F.struct("origin", "destination")).alias("routes"),
+    )
+    total = F.sum("legs").over(Window.partitionBy("flight_type"))
+    return per_carrier.withColumn("leg_share_pct", (F.col("legs") / total * 100).cast("double"))

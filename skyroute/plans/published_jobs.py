@@ -186,3 +186,26 @@ SELECT position, flights, departure_dt, total_pages FROM (
   FROM published_routes)
 WHERE position <= 100
 """
+
+
+def publish_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.publish_diff(_published(spark, data_dir))
+
+
+PUBLISH_DIFF_SQL = """
+WITH counted AS (
+  SELECT CAST(try_strptime(updated, '%Y-%m-%d %H:%M:%S') AS DATE) AS run_date, origin_country,
+         destination_country, count(*) AS n
+  FROM published_routes
+  WHERE regexp_matches(updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    AND try_strptime(updated, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY ALL),
+days AS (SELECT run_date, row_number() OVER (ORDER BY run_date DESC) AS age
+         FROM (SELECT DISTINCT run_date FROM counted))
+SELECT origin_country, destination_country,
+       sum(CASE WHEN age = 2 THEN n ELSE 0 END) AS previous_count,
+       sum(CASE WHEN age = 1 THEN n ELSE 0 END) AS latest_count,
+       sum(CASE WHEN age = 1 THEN n ELSE 0 END) - sum(CASE WHEN age = 2 THEN n ELSE 0 END) AS change
+FROM counted JOIN days USING (run_date) WHERE age <= 2
+GROUP BY origin_country, destination_country
+"""

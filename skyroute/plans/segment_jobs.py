@@ -231,6 +231,10 @@ def stops_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stops_histogram(_itinerary_rows(spark, data_dir))
 
 
+def carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.carrier_share(segments.valid_segments(_segments(spark, data_dir)))
+
+
 def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.duration_summary(itineraries.with_durations(_itinerary_rows(spark, data_dir)))
 
@@ -242,6 +246,14 @@ _VALID_SEGMENT = """flight_type <> '' AND origin <> '' AND destination <> ''
 
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 
+CARRIER_SHARE_SQL = f"""
+SELECT flight_type, airline_code, count(*) AS legs,
+       count(DISTINCT row(origin, destination)) AS routes,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY flight_type) AS leg_share_pct
+FROM flight_segments WHERE {_VALID_SEGMENT}
+GROUP BY flight_type, airline_code
+"""
+
 VALIDATE_SEGMENTS_SQL = f"""
 SELECT *, coalesce({_VALID_SEGMENT}, false) AS valid FROM flight_segments
 """
