@@ -63,14 +63,22 @@ def stats_by_query_type(segments: DataFrame) -> DataFrame:
 
 
 def stats_rollup(segments: DataFrame) -> DataFrame:
-    """Counts per service and query type, per service type and overall, in one
-    grouping-sets aggregation; ``level`` tells the grains apart."""
-    rolled = segments.rollup("flight_type", "query_type").agg(
-        F.grouping_id().alias("gid"),
+    """Counts per service and query type, per service type and overall;
+    ``level`` (2, 1, 0) tells the grains apart.
+
+    Itinerary and batch keys contain the service and query type, so their
+    distinct counts at a coarser grain are sums over the finer one.  Only the
+    finest grain reads the segments; a rollup over its few rows adds them up.
+    """
+    finest = segments.groupBy("flight_type", "query_type").agg(
         F.count(F.lit(1)).alias("segments"),
         F.count_distinct(_itinerary()).alias("itineraries"),
         F.count_distinct(_batch()).alias("batches"),
     )
+    rolled = finest.rollup("flight_type", "query_type").agg(
+        F.grouping_id().alias("gid"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("segments", "itineraries", "batches")],
+    )
     level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
     return rolled.select(level.cast("int").alias("level"), "flight_type", "query_type",
                          "segments", "itineraries", "batches")
