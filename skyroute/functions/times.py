@@ -106,10 +106,3 @@ def hours_half_up(seconds: Column | str) -> Column:
     s = _col(seconds).cast("bigint")
     hundredths = F.floor((F.abs(s) * 2 + 36) / 72)
     return (F.signum(s) * hundredths / 100).cast("double")
-
-
-def render_utc_stamp(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of an instant in UTC."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                            _col(c).cast("timestamp_ntz")),
-                         "yyyy-MM-dd HH:mm:ss")

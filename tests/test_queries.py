@@ -14,7 +14,7 @@ from skyroute.functions.times import leg_instant
 from skyroute.operators import responses as ops
 from skyroute.operators.published import route_details, rows_to_json, search_columns
 from skyroute.operators.segments import stale_segments, valid_segments
-from skyroute.plans import publish_jobs, segment_jobs
+from skyroute.plans import publish_jobs, published_jobs, response_jobs, segment_jobs
 from skyroute.schemas import PUBLISHED_COLUMNS
 from skyroute.sources.tables import read_table
 
@@ -151,3 +151,18 @@ def test_catalog_scan_merges_columns(spark, tmp_path):
               .collect()}
     assert counts == {"flight_type": 3, "flights": 2, "Extra_Column": 1, "part": 3}
     assert spark.sql("SELECT count(extra_column) FROM catalog_test").first()[0] == 1
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    jobs = [segment_jobs.parse_leg_times, segment_jobs.itinerary_duration,
+            published_jobs.daily_route_trend, published_jobs.typed_casts,
+            response_jobs.latest_response_per_file]
+    before = [sorted(map(str, job(spark, data_dir).collect())) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = [sorted(map(str, job(spark, data_dir).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
