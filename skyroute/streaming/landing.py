@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from skyroute.functions.times import utc_date, wall_clock_as_utc
 from skyroute.functions.xml import well_formed
@@ -57,6 +58,31 @@ def daily_landing_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def start_landing_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         file_glob: str = "*.parquet", every: str = "1 minute") -> StreamingQuery:
+    """Keep the daily counts current as files land, one micro-batch ``every``
+    interval; each batch writes the complete table as a new version of
+    ``output``.  Returns the running query."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("errorifexists").parquet(version_path(output, new_version()))
+
+    return (daily_landing_counts(landing_stream(spark, source, file_glob)).writeStream
+            .outputMode("complete").foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+def start_stream_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
+                        file_glob: str = "*.parquet", every: str = "1 minute") -> StreamingQuery:
+    """Ingest responses into the segment store as they land, one micro-batch
+    ``every`` interval.  Returns the running query; read the store with
+    :func:`skyroute.plans.ingest.current_segments`."""
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        ingest_responses(batch, store)
+
+    return (landing_stream(spark, source, file_glob).writeStream.foreachBatch(ingest)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
 def run_landing_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                        file_glob: str = "*.parquet") -> DataFrame:
     """Run the daily counts until every landed file is processed, then return
