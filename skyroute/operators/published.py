@@ -168,10 +168,6 @@ def column_presence(table: DataFrame) -> DataFrame:
     return counts.unpivot([], table.columns, "column_name", "non_null_rows")
 
 
-def search_order() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in SEARCH_COLUMNS]
-
-
 def page_of(rows: DataFrame, order: list[Column], page: int, size: int) -> DataFrame:
     """Rows ``(page-1)*size+1`` to ``page*size`` of ``rows`` in ``order``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyroute.functions.text import non_empty
-from skyroute.functions.times import leg_instant, leg_offset_minutes, local_leg_text
+from skyroute.functions.times import leg_instant, leg_offset_minutes
 from skyroute.schemas import ITINERARY_KEY, SEGMENT_COLUMNS
 
 
@@ -62,17 +62,6 @@ def drop_empty_origin(segments: DataFrame) -> DataFrame:
     return segments.filter(~F.col("origin").eqNullSafe(""))
 
 
-def with_leg_times(segments: DataFrame) -> DataFrame:
-    """Add UTC instants and normalised local texts of departure and arrival."""
-    return segments.select(
-        "*",
-        leg_instant("departure_time").alias("departure_utc"),
-        leg_instant("arrival_time").alias("arrival_utc"),
-        local_leg_text("departure_time").alias("departure_local"),
-        local_leg_text("arrival_time").alias("arrival_local"),
-    )
-
-
 def parse_leg_times(segments: DataFrame) -> DataFrame:
     """UTC instants and written offsets of each segment's departure and arrival."""
     return segments.select(

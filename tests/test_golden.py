@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -223,6 +224,16 @@ def test_search_filters_are_literal(spark):
         search.published_search(published, {"nope": "1"})
 
 
+def test_search_response_body(spark):
+    published = _published_rows(spark, 3)
+    page = search.published_search(published, {"destination": "Kenya"})
+    body = json.loads(search.search_response(page, 1))
+    assert body["page"] == 1 and body["totalPages"] == 1 and len(body["results"]) == 3
+    first = body["results"][0]
+    assert first["origin_country"] == "Côte d'Ivoire" and first["duration_hours"] == "1.5"
+    assert first["origin_iata"] == "None" and "via_iata" not in first
+
+
 def test_airline_needs_more_than_five_legs(spark):
     five = _published_rows(spark, 5, airline_names="Five Air")
     six = _published_rows(spark, 3, airline_names="Six Air|Six Air")

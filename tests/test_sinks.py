@@ -5,7 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from skyroute.functions.text import stringify
-from skyroute.plans.ingest import committed_landings, current_segments, ingest_responses
+from skyroute.plans.ingest import (
+    committed_landings,
+    current_quarantine,
+    current_segments,
+    ingest_responses,
+)
 from skyroute.plans.publish_jobs import derby_url
 from skyroute.operators.responses import ingest_segments, ingest_candidates, latest_responses
 from skyroute.sinks.files import display_named, read_csv_snapshot, write_csv_snapshot, \
@@ -73,6 +78,10 @@ def test_ingest_resumes_without_duplicates(spark, data_root, tmp_path):
     got = current_segments(spark, store)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert committed_landings(spark, store).count() == landed.select("response_id").distinct().count()
+    rejected = current_quarantine(spark, store)
+    expected_rejects = ingest_candidates(landed).filter("reason IS NOT NULL").count()
+    assert rejected.count() == expected_rejects + scan_responses(landed).filter(
+        "NOT well_formed").count()
 
 
 def test_streams_match_batch_and_survive_restart(spark, data_root, tmp_path):
