@@ -326,3 +326,27 @@ def dimension_tables(responses: DataFrame,
     carriers = elements.filter(F.col("tag") == "carrier").select(
         "code", "name", F.col("short_name")).distinct()
     return {"cities": cities, "airports": airports, "carriers": carriers}
+
+
+def request_coverage(grid: DataFrame, responses: DataFrame) -> DataFrame:
+    """Planned requests against landed responses, by service type, query type
+    and batch: how many distinct landings each request got, and landings no
+    request planned.
+
+    Landings are counted per request key first, so both sides of the full
+    outer join are one row per key.
+    """
+    planned = grid.select("flight_type", "query_type", "batch_num").distinct().withColumn(
+        "planned", F.lit(True))
+    landed = (with_file_key(responses.select("response_id", "file_name"))
+              .groupBy("flight_type", "query_type", "batch_num")
+              .agg(F.count_distinct("response_id").alias("landings")))
+    joined = planned.join(landed, ["flight_type", "query_type", "batch_num"], "full_outer")
+    landings = F.coalesce(F.col("landings"), F.lit(0)).cast("bigint")
+    is_planned = F.coalesce(F.col("planned"), F.lit(False))
+    status = (F.when(~is_planned, F.lit("unplanned"))
+              .when(landings == 0, F.lit("missing"))
+              .when(landings == 1, F.lit("landed"))
+              .otherwise(F.lit("landed again")))
+    return joined.select("flight_type", "query_type", "batch_num", is_planned.alias("planned"),
+                         landings.alias("landings"), status.alias("status"))

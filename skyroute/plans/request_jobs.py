@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.operators import requests as ops
+from skyroute.operators.responses import request_coverage as request_coverage_of
 from skyroute.session import run_folder
 from skyroute.sinks.archive import write_request_archive
 from skyroute.sources.control import read_control_sheets, sheets_long_form
@@ -171,3 +172,30 @@ SELECT s.code AS flight_type, b.query_type, b.batch_num, CAST(len(b.codes) AS IN
                                         b.batch_num) AS INTEGER) AS request_order
 FROM services s, batches b
 """
+
+
+def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's planned requests (default batching) against the landed responses."""
+    return request_coverage_of(_grid(spark, data_dir),
+                              read_table(spark, data_dir, "schedule_responses"))
+
+
+REQUEST_COVERAGE_SQL = f"""
+WITH planned AS (SELECT DISTINCT flight_type, query_type, batch_num FROM ({REQUEST_GRID_SQL})),
+landed AS (
+  SELECT nullif(regexp_extract(file_name, '^results([^-]+)-', 1), '') AS query_type,
+         nullif(regexp_extract(file_name, '^results[^-]+-([^-]+)-', 1), '') AS flight_type,
+         TRY_CAST(nullif(regexp_extract(file_name, '-batch([0-9]+)\\.xml$', 1), '') AS INTEGER)
+             AS batch_num,
+         count(DISTINCT response_id) AS landings
+  FROM schedule_responses GROUP BY ALL)
+SELECT coalesce(p.flight_type, l.flight_type) AS flight_type,
+       coalesce(p.query_type, l.query_type) AS query_type,
+       coalesce(p.batch_num, l.batch_num) AS batch_num,
+       p.flight_type IS NOT NULL AS planned, coalesce(l.landings, 0) AS landings,
+       CASE WHEN p.flight_type IS NULL THEN 'unplanned'
+            WHEN coalesce(l.landings, 0) = 0 THEN 'missing'
+            WHEN l.landings = 1 THEN 'landed' ELSE 'landed again' END AS status
+FROM planned p FULL OUTER JOIN landed l
+  ON p.flight_type = l.flight_type AND p.query_type = l.query_type AND p.batch_num = l.batch_num
+"""
