@@ -157,7 +157,7 @@ def itinerary_duration(itins: DataFrame) -> DataFrame:
 
 
 def itineraries_by_solution_id(enriched: DataFrame) -> DataFrame:
-    """Roll legs up on the solution number alone, as the original job keyed them.
+    """Roll legs up on the solution number alone, whatever the request.
 
     Solution numbers restart in every response, so one number collects legs
     of many requests; such a group can hold a large share of all rows.  No

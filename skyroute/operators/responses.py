@@ -3,7 +3,7 @@
 Flattening works on element rows (see :mod:`skyroute.functions.xml`).
 Repeated landings are dropped before parsing, element rows are shuffled
 once, by response, and one window pass in
-document order carries the state the original walk kept in variables: the
+document order carries the state a sequential walk keeps in variables: the
 current solution, the latest flight and the latest leg.  The window's grain
 is one document, which a single task already holds whole as its body text,
 so no group is larger than one response.

@@ -136,6 +136,7 @@ def test_leg_time_forms(spark):
 
 
 def test_request_batches_of_fifteen(spark):
+    # A made-up airport sheet: 31 origin codes, one destination, one bad flag.
     roles = spark.createDataFrame([(i + 1, f"A{i:02d}", "X", None) for i in range(31)]
                                   + [(40, "DST", None, "X"), (41, "BAD", "x", None)],
                                   TABLE_SCHEMAS["airport_roles"])
@@ -147,6 +148,7 @@ def test_request_batches_of_fifteen(spark):
 
 
 def test_scalar_parameters_must_be_single(spark):
+    # Made-up parameter rows for this test.
     params = spark.createDataFrame(
         [(1, "daysAfter", None, "14"), (2, "notes", None, "a"), (3, "notes", None, "b")],
         TABLE_SCHEMAS["search_parameters"])
@@ -169,6 +171,7 @@ def test_selected_service_types(spark, rows, expected):
 
 
 def test_request_xml_parses_back(spark):
+    # Made-up sheets for this test; one value needs escaping.
     roles = spark.createDataFrame([(1, "AAA", "X", "X"), (2, "BBB", "X", None),
                                    (3, "CCC", None, "X")], TABLE_SCHEMAS["airport_roles"])
     params = spark.createDataFrame(
@@ -195,6 +198,7 @@ def test_request_xml_parses_back(spark):
 
 
 def _published_rows(spark, n, **fixed):
+    # Made-up published rows for these tests.
     base = {c: "None" for c in PUBLISHED_COLUMNS}
     rows = []
     for i in range(n):

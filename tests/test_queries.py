@@ -140,6 +140,7 @@ def test_conformed_layout(spark, data_root):
 
 
 def test_catalog_scan_merges_columns(spark, tmp_path):
+    # Two made-up published files; the later one adds a column.
     folder = str(tmp_path / "published")
     older = spark.createDataFrame([("J", "A1"), ("K", None)], "flight_type string, flights string")
     newer = spark.createDataFrame([("L", "B2", "x")],
