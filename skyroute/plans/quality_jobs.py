@@ -38,17 +38,25 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "schedule_responses")
     valid = segments.valid_segments(staged)
 
-    nulls = stats.null_profile(staged).select(
-        *_metric("null values", F.col("column_name"), F.col("null_count")))
-    cleaning = stats.cleaning_audit(staged).select(
-        F.inline(F.array(
-            F.struct(*_metric("cleaning", F.lit("rows removed"), F.col("rows_removed"))),
-            F.struct(*_metric("cleaning", F.lit("removed pct"), F.col("removed_pct"))),
-            F.struct(*_metric("cleaning", F.lit("null or empty origin"),
-                              F.col("null_or_empty_origin"))),
-        )))
-    rejects = segments.rejected_segments(staged).groupBy("reason").count().select(
-        *_metric("rejected segments", F.col("reason"), F.col("count")))
+    # Nulls per column, cleaning loss and rejects by reason are all counts
+    # over the same rows: one aggregate pass gives every one of them.
+    reasons = ["missing service type", "missing origin", "missing destination",
+               "missing flight", "missing carrier", "missing solution"]
+    reason = F.when(~F.coalesce(segments.segment_is_valid(), F.lit(False)),
+                    segments.rejection_reason())
+    measures = (
+        [("null values", c, F.count_if(F.col(c).isNull())) for c in staged.columns]
+        + [("cleaning", "rows removed", F.count_if(F.col("origin").eqNullSafe(""))),
+           ("cleaning", "null or empty origin",
+            F.count_if(F.col("origin").isNull() | (F.col("origin") == "")))]
+        + [("rejected segments", r, F.count_if(reason == r)) for r in reasons]
+    )
+    counted = staged.agg(*[value.alias(f"m{i}") for i, (_, _, value) in enumerate(measures)])
+    one_pass = counted.select(F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check"), F.lit(item).alias("item"),
+                 F.col(f"m{i}").cast("double").alias("value"))
+        for i, (check, item, _) in enumerate(measures)
+    ]))).filter((F.col("check") != "null values") | (F.col("value") > 0))
     unknown = enrich.unknown_airports(valid, airports).groupBy("side").agg(
         F.count(F.lit(1)).alias("codes")).select(
         *_metric("unknown airport codes", F.col("side"), F.col("codes")))
@@ -71,7 +79,7 @@ def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(*_metric("responses", F.lit("landed again under a file name"),
                           F.col("relanded"))),
     )))
-    parts = [nulls, cleaning, rejects, unknown, losses, repeats, landing]
+    parts = [one_pass, unknown, losses, repeats, landing]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -167,3 +167,20 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_quality_audit_agrees_with_the_single_reports(spark, data_root):
+    from skyroute.operators import stats
+    from skyroute.operators.segments import rejected_segments
+    from skyroute.plans import quality_jobs
+    data_dir = f"{data_root}/odd"
+    staged = read_table(spark, data_dir, "flight_segments")
+    audit = {(r.check, r.item): r.value for r in quality_jobs.data_quality_audit(
+        spark, data_dir).collect()}
+    nulls = {r.column_name: r.null_count for r in stats.null_profile(staged).collect()}
+    assert {i: v for (c, i), v in audit.items() if c == "null values"} == nulls
+    cleaning = stats.cleaning_audit(staged).first()
+    assert audit[("cleaning", "rows removed")] == cleaning.rows_removed
+    assert audit[("cleaning", "null or empty origin")] == cleaning.null_or_empty_origin
+    rejected = sum(v for (c, _), v in audit.items() if c == "rejected segments")
+    assert rejected == rejected_segments(staged).count()
