@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from skyroute.functions.text import decimal_value, join_list
 from skyroute.functions.times import elapsed_seconds, hours_half_up, leg_instant, local_leg_text
@@ -225,6 +226,14 @@ def route_count_all_pairs(countried: DataFrame, origin_country: str | None = Non
     )
 
 
+LIST_COLUMNS = ["flights", "airline_codes", "airline_names", "aircraft", "widths"]
+
+
+def with_joined_lists(rows: DataFrame) -> DataFrame:
+    """The per-leg lists as pipe-joined text, the form the published table keeps."""
+    return rows.withColumns({c: join_list(c) for c in LIST_COLUMNS})
+
+
 def conform_published(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Shape itineraries with countries and durations into the published layout.
 
@@ -238,9 +247,13 @@ def conform_published(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
         return decimal_value(F.col(c).cast("string")) if c in rows.columns else F.lit(None).cast(
             "double")
 
+    def joined(c: str) -> Column:
+        # Lists may arrive as arrays or already joined.
+        return join_list(c) if isinstance(rows.schema[c].dataType, ArrayType) else F.col(c)
+
     values: dict[str, Column] = {
         "flight_type": F.col("flight_type"),
-        "flights": join_list("flights"),
+        "flights": joined("flights"),
         "num_stops": F.col("num_legs"),
         "origin_iata": F.col("origin_iata"),
         "origin_airport_name": F.col("origin_name"),
@@ -257,10 +270,10 @@ def conform_published(rows: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "destination_latitude": number("destination_latitude"),
         "via_longitude": number("via_longitude"),
         "destination_longitude": number("destination_longitude"),
-        "airline_codes": join_list("airline_codes"),
-        "airline_names": join_list("airline_names"),
-        "aircrafts": join_list("aircraft"),
-        "widths": join_list("widths"),
+        "airline_codes": joined("airline_codes"),
+        "airline_names": joined("airline_names"),
+        "aircrafts": joined("aircraft"),
+        "widths": joined("widths"),
         "departure_dt": F.col("departure_local"),
         "arrival_dt": F.col("arrival_local"),
         "origin_country": F.col("origin_country"),
