@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import xml.etree.ElementTree as ET
+from xml.parsers import expat
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,16 +40,6 @@ def _local_name(tag: str) -> str:
     return tag.rsplit("}", 1)[-1] if tag.startswith("{") else tag
 
 
-def parse_document(body: str | None) -> ET.Element | None:
-    """The root element of a well-formed document, else None."""
-    if body is None:
-        return None
-    try:
-        return ET.fromstring(body)
-    except (ET.ParseError, ValueError):
-        return None
-
-
 def _document_rows(body: str | None) -> dict[str, list] | None:
     """Column lists of one document's elements in pre-order, or None when the
     body is not one well-formed document.  One pass of start and end events;
@@ -121,9 +112,21 @@ def xml_elements(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "body").mapInArrow(_element_batches, ELEMENT_SCHEMA)
 
 
+def is_well_formed(body: str | None) -> bool:
+    """True when ``body`` is one well-formed document; parsed without a tree."""
+    if body is None:
+        return False
+    parser = expat.ParserCreate()
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return False
+    return True
+
+
 @pandas_udf(BooleanType())
 def _well_formed(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: parse_document(b) is not None).astype(bool)
+    return bodies.map(is_well_formed).astype(bool)
 
 
 def well_formed(body: Column | str) -> Column:
