@@ -30,11 +30,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from skyroute.functions.xml import xml_elements
 from skyroute.operators.responses import (
     SEGMENT_OUTPUT,
+    distinct_documents,
     ingest_candidates,
     latest_landings,
-    scan_responses,
 )
 
 LANDINGS_SCHEMA = StructType([
@@ -77,44 +78,49 @@ def committed_landings(spark: SparkSession, root: str) -> DataFrame:
 def ingest_responses(responses: DataFrame, root: str) -> dict[str, int]:
     """Ingest the responses not yet committed in the store at ``root``.
 
-    ``responses`` has the landed-response columns.  Returns counts of this
-    attempt: responses taken, segments written and rows quarantined.
+    ``responses`` has the landed-response columns.  Each pending document is
+    parsed once; a document without a root element row did not parse and is
+    quarantined.  Returns counts of this attempt: responses taken, segments
+    written and rows quarantined.
     """
     spark = responses.sparkSession
     attempt = uuid.uuid4().hex
     done = committed_landings(spark, root).select("response_id")
     pending = responses.join(done, "response_id", "left_anti")
-    meta = scan_responses(pending).persist()
+    meta = pending.select("response_id", "file_name", "fetched_at").dropDuplicates(
+        ["response_id"]).persist()
+    elements = xml_elements(distinct_documents(pending)).persist()
+    candidates = None
     try:
         taken = meta.count()
         if taken == 0:
             return {"responses": 0, "segments": 0, "quarantined": 0}
-        candidates = ingest_candidates(pending).join(
-            meta.select("response_id", "file_name", "fetched_at"), "response_id", "inner"
-        ).withColumn("attempt", F.lit(attempt)).persist()
-        try:
-            segments = candidates.filter(F.col("reason").isNull()).select(
-                *SEGMENT_OUTPUT, "response_id", "file_name", "fetched_at", "attempt")
-            rejected = candidates.filter(F.col("reason").isNotNull()).select(
-                "response_id", "file_name", "reason", *SEGMENT_OUTPUT, "attempt")
-            malformed = meta.filter(~F.col("well_formed")).select(
-                "response_id", "file_name", F.lit("malformed document").alias("reason"),
-                *[F.lit(None).cast(dict(candidates.dtypes)[c]).alias(c) for c in SEGMENT_OUTPUT],
-                F.lit(attempt).alias("attempt"))
-            written = segments.count()
-            # Written where the rows are (grouped by response), so a dominant
-            # service type is still spread over many writing tasks.
-            (segments.write.mode("append").partitionBy("flight_type", "query_type")
-             .parquet(_table(root, "segments")))
-            quarantine = rejected.unionByName(malformed)
-            quarantined = quarantine.count()
-            quarantine.write.mode("append").parquet(_table(root, "quarantine"))
-            # The commit: written last, one row per response of this attempt.
-            (meta.select("response_id", "file_name", "fetched_at", F.lit(attempt).alias("attempt"))
-             .write.mode("append").parquet(_table(root, "landings")))
-        finally:
-            candidates.unpersist()
+        candidates = ingest_candidates(pending, elements).join(
+            meta, "response_id", "inner").withColumn("attempt", F.lit(attempt)).persist()
+        segments = candidates.filter(F.col("reason").isNull()).select(
+            *SEGMENT_OUTPUT, "response_id", "file_name", "fetched_at", "attempt")
+        rejected = candidates.filter(F.col("reason").isNotNull()).select(
+            "response_id", "file_name", "reason", *SEGMENT_OUTPUT, "attempt")
+        parsed = elements.filter(F.col("pos") == 1).select("response_id")
+        malformed = meta.join(parsed, "response_id", "left_anti").select(
+            "response_id", "file_name", F.lit("malformed document").alias("reason"),
+            *[F.lit(None).cast(dict(candidates.dtypes)[c]).alias(c) for c in SEGMENT_OUTPUT],
+            F.lit(attempt).alias("attempt"))
+        written = segments.count()
+        # Written where the rows are (grouped by response), so a dominant
+        # service type is still spread over many writing tasks.
+        (segments.write.mode("append").partitionBy("flight_type", "query_type")
+         .parquet(_table(root, "segments")))
+        quarantine = rejected.unionByName(malformed)
+        quarantined = quarantine.count()
+        quarantine.write.mode("append").parquet(_table(root, "quarantine"))
+        # The commit: written last, one row per response of this attempt.
+        (meta.withColumn("attempt", F.lit(attempt))
+         .write.mode("append").parquet(_table(root, "landings")))
     finally:
+        if candidates is not None:
+            candidates.unpersist()
+        elements.unpersist()
         meta.unpersist()
     return {"responses": taken, "segments": written, "quarantined": quarantined}
 
