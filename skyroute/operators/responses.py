@@ -148,8 +148,9 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
     attr = F.col("attrs")
     if elements is None:
         elements = xml_elements(distinct_documents(responses))
-    walk = elements.filter(F.col("tag").isin(WALK_TAGS)).select(
-        "response_id", "pos", "end_pos", "tag",
+    # The root row is kept too: a document has one exactly when it parsed.
+    walk = elements.filter(F.col("tag").isin(WALK_TAGS) | (F.col("depth") == 0)).select(
+        "response_id", "pos", "end_pos", "depth", "tag",
         attr["carrier"].alias("carrier"), attr["number"].alias("number"),
         attr["origin"].alias("origin"), attr["destination"].alias("destination"),
         attr["departure"].alias("departure"), attr["arrival"].alias("arrival"),
@@ -252,15 +253,31 @@ def carry_forward(responses: DataFrame) -> DataFrame:
 
 
 def response_yield(responses: DataFrame) -> DataFrame:
-    """Per distinct response: well-formed or not, valid segments and solutions."""
+    """Per distinct response: well-formed or not, valid segments and solutions.
+
+    One parse and one aggregate over the walk serve all three: a response
+    whose document parsed has a root row, solutions are the running count,
+    and a valid segment is an aircraft row whose carried flight and leg are
+    complete.
+    """
     state = walk_state(responses)
-    segments = segments_from_state(state).groupBy("response_id").agg(
-        F.count_if(F.col("valid") & F.col("timed") & F.col("arrived")).alias("valid_segments"))
-    solutions = state.groupBy("response_id").agg(F.max("solution_id").alias("solutions"))
-    scanned = scan_responses(responses).select("response_id", "file_name", "well_formed")
+    carried = [F.col("cur_carrier"), F.col("cur_number"),
+               _state_leg("origin", F.lit("")), _state_leg("destination", F.lit("")),
+               _state_leg("departure", F.lit(None).cast("string")),
+               _state_leg("arrival", F.lit(None).cast("string"))]
+    complete = F.lit(True)
+    for value in carried:
+        complete = complete & F.coalesce(non_empty(value), F.lit(False))
+    valid_segment = (F.col("tag") == "aircraft") & F.col("solution_id").isNotNull() & complete
+    documents = state.groupBy("response_id").agg(
+        F.max("solution_id").alias("solutions"),
+        F.count_if(F.col("depth") == 0).alias("roots"),
+        F.count_if(valid_segment).alias("valid_segments"))
+    landed = responses.select("response_id", "file_name").dropDuplicates(["response_id"])
     return (
-        scanned.join(segments, "response_id", "left").join(solutions, "response_id", "left")
-        .select("response_id", "file_name", "well_formed",
+        landed.join(documents, "response_id", "left")
+        .select("response_id", "file_name",
+                (F.coalesce(F.col("roots"), F.lit(0)) > 0).alias("well_formed"),
                 F.coalesce("valid_segments", F.lit(0)).cast("bigint").alias("valid_segments"),
                 F.coalesce("solutions", F.lit(0)).cast("bigint").alias("solutions"))
     )
