@@ -102,14 +102,10 @@ def distinct_documents(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "body").dropDuplicates(["response_id"])
 
 
-def document_elements(responses: DataFrame) -> DataFrame:
-    """Element rows of every distinct well-formed response, clustered by
-    response for the windows that walk them."""
-    return xml_elements(distinct_documents(responses)).repartition("response_id")
-
-
 def element_rows(responses: DataFrame) -> DataFrame:
-    return document_elements(responses).select("response_id", "pos", "depth", "tag", "attrs")
+    """Element rows of every distinct well-formed response."""
+    return xml_elements(distinct_documents(responses)).select(
+        "response_id", "pos", "depth", "tag", "attrs")
 
 
 def dimension_elements(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
@@ -168,7 +164,6 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
                     & F.col("departure").isNotNull() & F.col("arrival").isNotNull())
     state = walk.select(
         "*",
-        passed_marker.alias("after_marker"),
         F.sum(starts.cast("int")).over(w).alias("solution_id"),
         F.max(F.when(starts, F.struct(F.col("pos").alias("pos"),
                                       F.col("end_pos").alias("end")))).over(w).alias("sol"),
@@ -203,10 +198,7 @@ def _state_leg(field: str, broken_value: Column) -> Column:
 def xml_segments(responses: DataFrame) -> DataFrame:
     """One row per aircraft element after the first solution, with the flight
     and leg in force, numbered within its solution, and a validity flag."""
-    return segments_from_state(walk_state(responses))
-
-
-def segments_from_state(state: DataFrame) -> DataFrame:
+    state = walk_state(responses)
     rows = state.filter((F.col("tag") == "aircraft") & F.col("solution_id").isNotNull()).select(
         "response_id", "solution_id", "pos",
         F.concat("cur_carrier", "cur_number").alias("flight_id"),
@@ -225,8 +217,6 @@ def segments_from_state(state: DataFrame) -> DataFrame:
         "response_id", "solution_id", F.row_number().over(seq).cast("int").alias("seq"),
         "flight_id", "airline_code", "origin", "destination", "departure_time", "arrival_time",
         "aircraft", "width", F.coalesce(valid, F.lit(False)).alias("valid"),
-        non_empty("departure_time").alias("timed"),
-        non_empty("arrival_time").alias("arrived"),
     )
 
 
