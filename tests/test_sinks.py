@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from skyroute.functions.text import stringify
+from skyroute.functions.times import utc_date
+from skyroute.operators.responses import (
+    ingest_candidates,
+    ingest_segments,
+    latest_responses,
+    scan_responses,
+)
 from skyroute.plans.ingest import (
     committed_landings,
     current_quarantine,
@@ -12,15 +22,16 @@ from skyroute.plans.ingest import (
     ingest_responses,
 )
 from skyroute.plans.publish_jobs import derby_url
-from skyroute.operators.responses import ingest_segments, ingest_candidates, latest_responses
-from skyroute.sinks.files import display_named, read_csv_snapshot, write_csv_snapshot, \
-    write_parquet_latest, read_parquet_latest
+from skyroute.sinks.files import (
+    display_named,
+    read_csv_snapshot,
+    read_parquet_latest,
+    write_csv_snapshot,
+    write_parquet_latest,
+)
 from skyroute.sinks.jdbc import refresh_table
 from skyroute.sources.tables import read_table
 from skyroute.streaming.landing import run_landing_counts, run_stream_ingest
-from skyroute.operators.responses import scan_responses
-from skyroute.functions.times import utc_date
-from pyspark.sql import functions as F
 
 
 def _published(spark, data_root, folder="sf0.01"):
@@ -84,8 +95,9 @@ def test_ingest_resumes_without_duplicates(spark, data_root, tmp_path):
         "NOT well_formed").count()
 
 
-def test_streams_match_batch_and_survive_restart(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streams_match_batch_and_survive_restart(spark, data_root, tmp_path, folder):
+    data_dir = f"{data_root}/{folder}"
     landed = read_table(spark, data_dir, "schedule_responses")
     checkpoint = str(tmp_path / "ckpt")
     output = str(tmp_path / "counts")
