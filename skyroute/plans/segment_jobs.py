@@ -626,3 +626,18 @@ FROM (
          list_filter(list(arr ORDER BY {_SOLUTION_ORDER}), lambda x: x IS NOT NULL)[-1] AS arrival_utc
   FROM ({_TIMED_LEGS}) GROUP BY solution_id)
 """
+
+STALE_SEGMENTS_SQL = f"""
+WITH v AS (SELECT *, {_instant_sql('departure_time')} AS dep FROM flight_segments
+           WHERE {_VALID_SEGMENT}),
+days AS (SELECT CAST(dep AS DATE) AS day, count(*) AS n FROM v WHERE dep IS NOT NULL GROUP BY 1),
+run AS (SELECT min(day) AS d FROM days WHERE n >= 0.01 * (SELECT sum(n) FROM days)),
+window_days AS (SELECT CAST(value AS INTEGER) + 1 AS w FROM search_parameters
+                WHERE element = 'daysAfter' AND attribute IS NULL)
+SELECT flight_type, query_type, batch_num, solution_id, leg_seq, flight_id, dep AS departure_utc,
+       CASE WHEN dep < (SELECT d FROM run) THEN 'early' ELSE 'late' END AS side
+FROM v
+WHERE dep IS NOT NULL
+  AND (dep < (SELECT d FROM run)
+       OR dep >= (SELECT d FROM run) + to_days((SELECT w FROM window_days)))
+"""
