@@ -209,3 +209,25 @@ SELECT origin_country, destination_country,
 FROM counted JOIN days USING (run_date) WHERE age <= 2
 GROUP BY origin_country, destination_country
 """
+
+_SEARCH_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in
+    ["flight_type", "origin_iata", "origin_country", "destination_iata", "destination_country",
+     "num_stops", "CAST(duration_hours AS VARCHAR)", "departure_dt", "arrival_dt", "airlines"])
+
+PUBLISHED_SEARCH_SQL = f"""
+WITH matches AS (
+  SELECT p.flight_type, p.origin_iata, p.origin_country, p.destination_iata,
+         p.destination_country, p.num_stops, {_decimal_sql('p.duration')} AS duration_hours,
+         p.departure_dt, p.arrival_dt, p.airline_names AS airlines
+  FROM published_routes p JOIN ({_BUSIEST_PAIR}) b
+    ON p.origin_country = b.origin_country AND p.destination_country = b.destination_country),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY {_SEARCH_ORDER}) AS position,
+         count(*) OVER () AS matches_found
+  FROM matches)
+SELECT flight_type, origin_iata, origin_country, destination_iata, destination_country,
+       num_stops, duration_hours, departure_dt, arrival_dt, airlines,
+       CAST(ceil(matches_found / 100) AS BIGINT) AS total_pages
+FROM ranked WHERE position <= 100
+"""
