@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skyroute.llm.byte_shards import byte_shards
 from skyroute.llm.decontamination import benchmark_matches
 from skyroute.llm.language_id import fit_languages, predicted_language
+from skyroute.llm.lattice_dedup import near_vectors
 from skyroute.llm.source_mix import document_copies, source_targets
 from skyroute.llm.shared import stored
 from skyroute.llm.token_counts import token_count
@@ -66,6 +67,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and survival of each embedding at a cosine of 0.9."""
+    vectors = _table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return near_vectors(vectors).select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                                        (F.col("id") == F.col("component_id")).alias("kept"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, for the vocabulary in ``$TOKENIZER_DIR``."""
     docs = _table(spark, data_dir, "documents")
