@@ -7,22 +7,20 @@ from pyspark.sql import functions as F
 
 from skyroute.llm.shared import stored
 
-# Rows of one block; a task compares the rows of two blocks at most.
-BLOCK = 1024
-# Rows that a task takes at a time from many small groups.
-BATCH = 8192
+# Rows that a task takes at a time, from many small groups, in blocks.
+BATCH = 8
 
 
-def in_block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Deal each group into blocks and repeat its rows so that any two of them meet once.
+def in_block_pairs(members: DataFrame, group: str, member: str, block: int) -> DataFrame:
+    """Deal each group into blocks of about ``block`` rows and repeat its rows so that any two meet once.
 
     Adds ``pair`` (64-bit key of group and block pair), ``side`` (0 or 1: first or
     second block), ``alone`` (both blocks are the same) and ``batch``, which puts many small
     pairs together.  Groups of one row are left out.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("rows")).where("rows > 1")
-    total = sizes.agg(F.sum(F.col("rows") * F.ceil(F.col("rows") / BLOCK))).first()[0] or 0
-    blocks = F.ceil(F.col("rows") / BLOCK)
+    total = sizes.agg(F.sum(F.col("rows") * F.ceil(F.col("rows") / block))).first()[0] or 0
+    blocks = F.ceil(F.col("rows") / block)
     own = F.pmod(F.xxhash64(F.lit("block"), member), blocks)
     return (members.join(sizes, group)
             .withColumn("own", own)
@@ -30,7 +28,7 @@ def in_block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
             .withColumns({"pair": F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")),
                           "side": (F.col("own") > F.col("other")).cast("int"),
                           "alone": F.col("own") == F.col("other")})
-            .withColumn("batch", F.pmod("pair", F.lit(total // BATCH + 1)))
+            .withColumn("batch", F.pmod("pair", F.lit(total // (BATCH * block) + 1)))
             .drop("rows", "own", "other"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyroute.llm.byte_shards import byte_shards
 from skyroute.llm.decontamination import benchmark_matches
+from skyroute.llm.jaccard_groups import similar_documents
 from skyroute.llm.language_id import fit_languages, predicted_language
 from skyroute.llm.lattice_dedup import near_vectors
 from skyroute.llm.source_mix import document_copies, source_targets
@@ -98,6 +99,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(names, 256).alias("items_sha256"), (F.col("m.n_hit") > 0).alias("contaminated"))
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingles of each document and the group of similar documents that it belongs to."""
+    return similar_documents(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the two thirds that are not held out."""
     docs = _table(spark, data_dir, "documents")

@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TABLES = 10
 NEIGHBOURS = 2
 CELL_SIZE = 1.3
+# Vectors of a large cell or component that are compared at once.
+BLOCK = 1024
 
 # The 240 shortest vectors of E8: steps from a cell to its neighbours.
 _PAIRS = [np.bincount([i, j], [a, b], 8) for i, j in itertools.combinations(range(8), 2)
@@ -136,17 +138,17 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
 
     cells = stored(distinct.select("id", "vector").mapInArrow(_cells, "id long, cell long").distinct(), "vector-cells")
-    compared = in_block_pairs(cells, "cell", "id").join(distinct, "id")
+    compared = in_block_pairs(cells, "cell", "id", BLOCK).join(distinct, "id")
     columns = ["batch", "pair", "side", "alone", "id", "copies", "vector"]
     links = compared.select(columns).groupBy("batch").applyInArrow(_spanning_links(threshold), "a long, b long")
     components = stored(connected_components(links), "vector-components")
 
-    within = in_block_pairs(components, "component_id", "id").join(distinct, "id")
+    within = in_block_pairs(components, "component_id", "id", BLOCK).join(distinct, "id")
     counts = (within.select(columns).groupBy("batch").applyInArrow(_link_counts(threshold), "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")))
     found = distinct.select("k1", "k2", "id", "copies").join(components, "id", "left").join(counts, "id", "left").select(
-        "k1", "k2", F.coalesce("component_id", "id").alias("component_id"),
+        "k1", "k2", F.coalesce("component_id", "id", BLOCK).alias("component_id"),
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return (keyed.select("id", F.when(usable, F.col("k1")).alias("k1"), "k2").join(found, ["k1", "k2"], "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+                    F.coalesce("component_id", "id", BLOCK).alias("component_id")))
