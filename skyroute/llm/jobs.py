@@ -17,6 +17,8 @@ from skyroute.llm.decontamination import benchmark_matches
 from skyroute.llm.jaccard_groups import similar_documents
 from skyroute.llm.language_id import fit_languages, predicted_language
 from skyroute.llm.lattice_dedup import near_vectors
+from skyroute.llm.license_scan import license_notices
+from skyroute.llm.passage_dedup import repeated_passages
 from skyroute.llm.source_mix import document_copies, source_targets
 from skyroute.llm.shared import stored
 from skyroute.llm.token_counts import token_count
@@ -104,6 +106,17 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in documents, one row each."""
+    docs = _table(spark, data_dir, "documents")
+    return docs.select("doc_id", F.inline(license_notices(F.col("text"))))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that documents share, one row for each place where one occurs."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the two thirds that are not held out."""
     docs = _table(spark, data_dir, "documents")
