@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from skyroute.llm import words as w
 from skyroute.llm.groups import connected_components, in_block_pairs
 from skyroute.llm.shared import stored
+from skyroute.llm.url_rules import BloomLevel
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -39,7 +40,7 @@ SHARED, OF = 3, 4
 SMALLEST_BAND = 64
 
 # Shingles in this many texts are frequent; at most MOST_FREQUENT are sent to the tasks.
-FREQUENT = 100
+FREQUENT = 4
 MOST_FREQUENT = 4_000_000
 # Shingles counted together by one task.
 COUNTED = 4_000_000
@@ -246,17 +247,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, owner, digests in _new_sets(batches):
             rare = ~_is_frequent(hashes, frequent.value)
-            for signature, of in signatures(hashes, owner, np.bincount(owner, minlength=len(digests)), rare):
-                yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(digests[of])], ["signature", "digest"])
-
-    rows = docs.select("text").mapInArrow(signed, "signature long, digest long")
-    lowest = F.min("digest").over(Window.partitionBy("signature").orderBy("digest"))
-    shared = rows.select(F.col("digest").alias("a"), lowest.alias("b")).where("a != b").distinct()
+            sizes = np.bincount(owner, minlength=len(digests))
+            for signature, of in signatures(hashes, owner, sizes, rare):
+                yield pa.RecordBatch.from_arrays([pa.array(signature), pa.array(digests[of]), pa.array(sizes[of], pa.int32())],
+                                                 ["signature", "digest", "n"])
+
+    rows = docs.select("text").mapInArrow(signed, "signature long, digest long, n int")
+    # In order of size, similar sets are joined by neighbours that do not differ too much in size.
+    by_size = Window.partitionBy("signature").orderBy("n", "digest")
+    neighbours = rows.select(F.col("digest").alias("a"), F.lag("digest").over(by_size).alias("b"),
+                             (F.lag("n").over(by_size) * OF >= F.col("n") * SHARED).alias("near"))
+    shared = neighbours.where("near and a != b").select("a", "b").distinct()
     candidates = stored(connected_components(shared).withColumnRenamed("id", "digest").join(sets, "digest")
                         .select("id", F.col("component_id").alias("candidate_group")), "candidates")
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(candidates.select("id"), "id", "left_semi")
-    elements = stored(texts.mapInArrow(_packed_sets, "id long, elements binary"), "candidate-sets")
+    wanted = BloomLevel(candidates.select(F.col("id").alias("key")), candidates.count(), 0.01, 0)
+    elements = docs.where(wanted.passes(F.col("doc_id"))).select("doc_id", "text").mapInArrow(
+        _packed_sets, "id long, elements binary")
     compared = in_block_pairs(candidates, "candidate_group", "id", BLOCK).join(elements, "id")
     links = (compared.select("batch", "pair", "side", "alone", "id", "elements").groupBy("batch")
              .applyInArrow(_verified, "a long, b long"))
