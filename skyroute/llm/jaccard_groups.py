@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyroute.llm import words as w
@@ -45,8 +45,13 @@ MOST_FREQUENT = 4_000_000
 # Shingles counted together by one task.
 COUNTED = 4_000_000
 
+# Texts that may share a signature for their pairs to be judged one by one.
+FEW = 3
+
 # Sets compared at once.
 BLOCK = 256
+# Bits of the parity bitmap that describes a set.
+PARITY_BITS = 512
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,14 +82,36 @@ def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return w.mixed(np.diff(sums) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, which residues of ``PARITY_BITS`` an odd number of its elements has.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits."""
+    count = len(bounds) - 1
+    bits = np.repeat(np.arange(count), np.diff(bounds)) * PARITY_BITS + (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    odd = np.bincount(bits, minlength=count * PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(count, -1)
+
+
+def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets of together ``sizes`` elements that differ in ``apart`` or more can be similar."""
+    return apart * (OF + SHARED) <= sizes * (OF - SHARED)
+
+
+@F.arrow_udf("boolean")
+def _bitmaps_allow(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+    first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (a, b))
+    return pa.array(_may_be_similar(np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64), sizes.to_numpy()))
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
         for texts in w.chunks(batch.column(1)):
             hashes, bounds = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)), pa.array(_digests(hashes, bounds))],
-                ["doc_id", "n_shingles", "digest"])
+                [batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)), pa.array(_digests(hashes, bounds)),
+                 pa.array([bits.tobytes() for bits in parity_bitmaps(hashes, bounds)], pa.binary())],
+                ["doc_id", "n_shingles", "digest", "parity"])
             row += len(texts)
 
 
@@ -181,13 +208,11 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rare: n
 def _similar_pairs(sets: list[np.ndarray], sides: np.ndarray, alone: bool) -> np.ndarray:
     """For each set the first one that it is connected with by similar pairs."""
     sizes = np.array([len(s) for s in sets])
-    parity = np.array([np.packbits((np.bincount((s & np.uint64(1023)).astype(np.int64), minlength=1024) % 2).astype(bool))
-                       for s in sets]).view(np.uint64)
+    parity = parity_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
     label = np.arange(len(sets))
     for k in range(1, len(sets)):
-        # Differing bits are a lower bound for differing elements.
-        apart = np.bitwise_count(parity[:k] ^ parity[k]).sum(axis=1)
-        possible = (apart * (OF + SHARED) <= (sizes[:k] + sizes[k]) * (OF - SHARED)) & (label[:k] != label[k])
+        apart = np.bitwise_count(parity[:k] ^ parity[k]).sum(axis=1, dtype=np.int64)
+        possible = _may_be_similar(apart, sizes[:k] + sizes[k]) & (label[:k] != label[k])
         if not alone:
             possible &= sides[:k] != sides[k]
         for other in np.flatnonzero(possible):
@@ -239,7 +264,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     has a chance of less than one in 10^20.
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
-        _described, "doc_id long, n_shingles long, digest long"), "shingle-sets")
+        _described, "doc_id long, n_shingles long, digest long, parity binary"), "shingle-sets")
     sets = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, total))
@@ -253,11 +278,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                                                  ["signature", "digest", "n"])
 
     rows = docs.select("text").mapInArrow(signed, "signature long, digest long, n int")
-    # In order of size, similar sets are joined by neighbours that do not differ too much in size.
-    by_size = Window.partitionBy("signature").orderBy("n", "digest")
-    neighbours = rows.select(F.col("digest").alias("a"), F.lag("digest").over(by_size).alias("b"),
-                             (F.lag("n").over(by_size) * OF >= F.col("n") * SHARED).alias("near"))
-    shared = neighbours.where("near and a != b").select("a", "b").distinct()
+    # Where few texts share a signature, each pair is judged by its bitmaps.  Where many do, a chain
+    # through neighbours in order of size holds similar sets together, as no step is too wide.
+    holders = Window.partitionBy("signature")
+    by_size = holders.orderBy("n", "digest")
+
+    def earlier(steps: int) -> Column:
+        n = F.lag("n", steps).over(by_size)
+        near = n * OF >= F.col("n") * SHARED
+        return F.when(near, F.struct(F.lag("digest", steps).over(by_size).alias("b"), (n + F.col("n")).alias("sizes")))
+
+    pairs = (rows.select(F.col("digest").alias("a"), (F.count("*").over(holders) > FEW).alias("many"),
+                         earlier(1).alias("one"), earlier(2).alias("two"))
+             .select("a", "many", F.explode(F.array("one", F.when(~F.col("many"), F.col("two")))).alias("other"))
+             .where("other.b != a")
+             .select(F.greatest("a", "other.b").alias("a"), F.least("a", "other.b").alias("b"), "many", "other.sizes")
+             .distinct())
+    pairs = stored(pairs, "signature-pairs")
+    bitmaps = described.where("n_shingles > 0").groupBy("digest").agg(F.first("parity").alias("parity"))
+    judged = (pairs.where(~F.col("many"))
+              .join(bitmaps.select(F.col("digest").alias("a"), F.col("parity").alias("parity_a")), "a")
+              .join(bitmaps.select(F.col("digest").alias("b"), F.col("parity").alias("parity_b")), "b")
+              .where(_bitmaps_allow("parity_a", "parity_b", "sizes")))
+    shared = pairs.where("many").select("a", "b").union(judged.select("a", "b"))
     candidates = stored(connected_components(shared).withColumnRenamed("id", "digest").join(sets, "digest")
                         .select("id", F.col("component_id").alias("candidate_group")), "candidates")
 
@@ -269,6 +312,6 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .applyInArrow(_verified, "a long, b long"))
     linked = connected_components(links)
     groups = sets.join(linked, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
-    return described.join(groups, "digest", "left").select(
+    return described.drop("parity").join(groups, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
