@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from skyroute.llm import words as w
 from skyroute.llm.groups import connected_components, in_block_pairs
@@ -97,7 +98,7 @@ def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return apart * (OF + SHARED) <= sizes * (OF - SHARED)
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _bitmaps_allow(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
     first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (a, b))
     return pa.array(_may_be_similar(np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64), sizes.to_numpy()))
@@ -184,7 +185,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rare: n
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Signatures and their sets, band by band; a set near the top of its band also counts in the next."""
     band, top, below = 0, SMALLEST_BAND, 0
-    while below < sizes.max(initial=0):
+    while below * SHARED // OF < sizes.max(initial=0):
         member = (sizes > below * SHARED // OF) & (sizes <= top)
         inside = member[owner]
         elements, of, is_rare = hashes[inside], owner[inside], rare[inside]
