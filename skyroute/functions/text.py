@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A finite decimal number written out plainly; None, nan, inf and empty
-# text are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A finite decimal number, with an exponent where Spark writes a double with
+# one; None, nan, inf and empty text are not numbers.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # How published text files write a missing value.
 NULL_TEXT = "None"

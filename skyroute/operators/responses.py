@@ -297,10 +297,10 @@ def ingest_candidates(responses: DataFrame, elements: DataFrame | None = None) -
         ["response_id"]).select("response_id", "flight_type", "query_type", "batch_num")
     order = Window.partitionBy("response_id", "solution_id").orderBy("pos")
     checks = [
-        ("flight_type", "missing service type"), ("origin", "missing origin"),
+        ("origin", "missing origin"),
         ("destination", "missing destination"), ("airline_code", "missing carrier"),
         ("number", "missing flight number"), ("departure_time", "missing departure"),
-        ("arrival_time", "missing arrival"),
+        ("arrival_time", "missing arrival"), ("flight_type", "missing service type"),
     ]
     reason = F.lit(None).cast("string")
     for column, text in reversed(checks):

@@ -30,28 +30,35 @@ def _underscored(name: str) -> str:
     return re.sub(r"[ ()\[\]]", "_", name.lower())
 
 
+def _joined(name: str) -> str:
+    """Lower case with blanks underscored and all else kept, as in ``airline_code(s)``."""
+    return name.lower().replace(" ", "_")
+
+
 def filter_columns() -> dict[str, str]:
     """Every accepted spelling of a filter key, mapped to its stored column."""
     accepted = dict(COUNTRY_ALIASES)
     for display, stored in zip(PUBLISHED_DISPLAY_NAMES, PUBLISHED_COLUMNS):
-        for spelling in (display, stored, _underscored(display)):
+        for spelling in (display, stored, _underscored(display), _joined(display)):
             accepted.setdefault(spelling, stored)
     return accepted
 
 
-def resolve_filters(filters: dict[str, str]) -> dict[str, str]:
-    """Map filter keys to stored columns; unknown keys are an error."""
+def resolve_filters(filters: dict[str, str]) -> list[tuple[str, str]]:
+    """Stored column and value of every filter; unknown keys are an error.
+
+    Two spellings of one column stay two filters, and both must hold."""
     accepted = filter_columns()
     unknown = sorted(k for k in filters if k not in accepted)
     if unknown:
         raise ValueError(f"unknown filter keys: {', '.join(unknown)}")
-    return {accepted[k]: v for k, v in filters.items()}
+    return [(accepted[k], v) for k, v in filters.items()]
 
 
 def matching_rows(published: DataFrame, filters: dict[str, str]) -> DataFrame:
     """Published rows on which every filter holds, as exact text."""
     rows = published
-    for column, value in resolve_filters(filters).items():
+    for column, value in resolve_filters(filters):
         rows = rows.filter(F.col(column) == F.lit(str(value)))
     return rows
 

@@ -16,7 +16,7 @@ from skyroute.functions.text import stringify
 from skyroute.functions.times import leg_instant, utc_date
 from skyroute.operators.requests import scalar_parameter
 from skyroute.session import run_folder
-from skyroute.sources.tables import read_table, spread_input
+from skyroute.sources.tables import read_table
 
 
 def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 def enriched_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid staged segments joined to airports, cities and carriers."""
     airports, cities, carriers = _dims(spark, data_dir)
-    return enrich.enrich_segments(spread_input(segments.valid_segments(_segments(spark, data_dir))),
+    return enrich.enrich_segments(segments.valid_segments(_segments(spark, data_dir)),
                                   airports, cities, carriers)
 
 
@@ -73,18 +73,16 @@ def repeated_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.repeated_segments(_segments(spark, data_dir))
 
 
-def window_start_day(valid: DataFrame, min_share: float = 0.01) -> dt.date | None:
-    """First UTC day on which at least ``min_share`` of valid segments depart.
+def window_start_day(valid: DataFrame, days_after: int) -> dt.date | None:
+    """First UTC day of the ``days_after`` + 1 days in which most valid segments depart.
 
-    Used as the run date when none is given: stale legs are rare and spread
-    thin, so they never reach the share on any day.
+    Used as the run date when none is given.  The earliest such window wins a tie.
     """
     days = valid.select(utc_date(leg_instant("departure_time")).alias("day")).filter(
         F.col("day").isNotNull())
     counted = days.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    row = (counted.withColumn("share", F.col("n") / total)
-           .filter(F.col("share") >= min_share).agg(F.min("day")).first())
+    window = Window.orderBy(F.unix_date("day")).rangeBetween(0, days_after)  # one row per day
+    row = counted.select("day", F.sum("n").over(window).alias("n")).orderBy(F.desc("n"), "day").first()
     return row[0] if row else None
 
 
@@ -93,7 +91,7 @@ def stale_segments(spark: SparkSession, data_dir: str, run_date: dt.date | None
     days_after = int(scalar_parameter(read_table(spark, data_dir, "search_parameters"),
                                       "daysAfter"))
     if run_date is None:
-        run_date = window_start_day(segments.valid_segments(staged)) or dt.date.today()
+        run_date = window_start_day(segments.valid_segments(staged), days_after) or dt.date.today()
     return segments.stale_segments(staged, run_date, days_after)
 
 
@@ -170,8 +168,10 @@ def conformed_itineraries(spark: SparkSession, data_dir: str,
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position and name of each column of the conformed published layout."""
-    names = conformed_itineraries(spark, data_dir).columns
+    """Write the conformed itineraries; position and name of each column as read back."""
+    path = run_folder(spark, "conformed")
+    conformed_itineraries(spark, data_dir).write.parquet(path)
+    names = spark.read.parquet(path).columns
     return spark.createDataFrame(list(enumerate(names, start=1)),
                                  "column_position int, column_name string")
 
@@ -631,9 +631,11 @@ STALE_SEGMENTS_SQL = f"""
 WITH v AS (SELECT *, {_instant_sql('departure_time')} AS dep FROM flight_segments
            WHERE {_VALID_SEGMENT}),
 days AS (SELECT CAST(dep AS DATE) AS day, count(*) AS n FROM v WHERE dep IS NOT NULL GROUP BY 1),
-run AS (SELECT min(day) AS d FROM days WHERE n >= 0.01 * (SELECT sum(n) FROM days)),
 window_days AS (SELECT CAST(value AS INTEGER) + 1 AS w FROM search_parameters
-                WHERE element = 'daysAfter' AND attribute IS NULL)
+                WHERE element = 'daysAfter' AND attribute IS NULL),
+run AS (SELECT s.day AS d FROM days s JOIN days t
+        ON t.day >= s.day AND t.day < s.day + to_days((SELECT w FROM window_days))
+        GROUP BY 1 ORDER BY sum(t.n) DESC, 1 LIMIT 1)
 SELECT flight_type, query_type, batch_num, solution_id, leg_seq, flight_id, dep AS departure_utc,
        CASE WHEN dep < (SELECT d FROM run) THEN 'early' ELSE 'late' END AS side
 FROM v

@@ -12,20 +12,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's task slots when it has fewer splits.
-
-    A large input arrives in many file splits and is returned unchanged; a
-    small file stored as one row group would otherwise be processed by one
-    task, however many cores wait.  Only the split count is looked at; no
-    data is read to decide.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema.
 

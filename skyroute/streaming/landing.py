@@ -20,15 +20,14 @@ from skyroute.schemas import TABLE_SCHEMAS
 from skyroute.session import ensure_checkpoint_dir, run_folder
 from skyroute.sinks.versions import latest_path, new_version, version_path
 
-# How late (in landing time) a repeated landing may arrive and still be
-# recognised as a repeat; responses land at most six days late.
-DEDUP_DELAY = "7 days"
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
 
 def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   files_per_batch: int = 1) -> DataFrame:
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Landed-response files in ``folder`` matching ``file_glob`` as a stream,
-    a few files per micro-batch."""
+    up to ``files_per_batch`` files per micro-batch."""
     stream = (spark.readStream.schema(TABLE_SCHEMAS["schedule_responses"])
               .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
@@ -42,12 +41,10 @@ def _stream_folder(spark: SparkSession, name: str) -> str:
 def daily_landing_counts(stream: DataFrame) -> DataFrame:
     """Per UTC day of landing: distinct responses, malformed ones and body size.
 
-    Repeated landings are dropped with state kept for ``DEDUP_DELAY`` of
-    landing time; the per-day counts keep their state for the whole stream,
-    so a late landing still updates its day.
+    Response ids and per-day counts keep their state for the whole stream, so
+    a landing counts once and on its day however late it arrives.
     """
-    distinct = (stream.withWatermark("fetched_at", DEDUP_DELAY)
-                .dropDuplicatesWithinWatermark(["response_id"]))
+    distinct = stream.dropDuplicates(["response_id"])
     return distinct.select(
         utc_date("fetched_at").alias("day"), "response_id",
         (~well_formed("body")).alias("malformed"), F.length("body").alias("chars"),
@@ -59,27 +56,29 @@ def daily_landing_counts(stream: DataFrame) -> DataFrame:
 
 
 def start_landing_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         file_glob: str = "*.parquet", every: str = "1 minute") -> StreamingQuery:
+                         file_glob: str = "*.parquet", every: str = "1 minute",
+                         files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep the daily counts current as files land, one micro-batch ``every``
     interval; each batch writes the complete table as a new version of
     ``output``.  Returns the running query."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(version_path(output, new_version()))
 
-    return (daily_landing_counts(landing_stream(spark, source, file_glob)).writeStream
+    return (daily_landing_counts(landing_stream(spark, source, file_glob, files_per_batch)).writeStream
             .outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
 
 
 def start_stream_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                        file_glob: str = "*.parquet", every: str = "1 minute") -> StreamingQuery:
+                        file_glob: str = "*.parquet", every: str = "1 minute",
+                         files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Ingest responses into the segment store as they land, one micro-batch
     ``every`` interval.  Returns the running query; read the store with
     :func:`skyroute.plans.ingest.current_segments`."""
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_responses(batch, store)
 
-    return (landing_stream(spark, source, file_glob).writeStream.foreachBatch(ingest)
+    return (landing_stream(spark, source, file_glob, files_per_batch).writeStream.foreachBatch(ingest)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
 
 
