@@ -37,7 +37,7 @@ def test_csv_snapshot_returns_values_as_written(spark, tmp_path):
     day = dt.date(2026, 3, 2)
     assert write_csv_snapshot(published, str(tmp_path), day).first().row_count == len(values)
     back = [r[0] for r in read_csv_snapshot(spark, str(tmp_path), day).collect()]
-    assert sorted(back, key=str) == sorted(values, key=str)
+    assert sorted(back, key=repr) == sorted(values, key=repr)
 
 
 def test_contradicting_filters_match_nothing(spark):
