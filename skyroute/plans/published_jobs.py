@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroute.operators import published as ops
-from skyroute.operators import search
+from skyroute.operators import search, service
+from skyroute.session import run_folder
 from skyroute.sources.tables import read_table
 
 
@@ -79,6 +80,19 @@ def published_search(spark: SparkSession, data_dir: str, filters: dict[str, str]
     return search.published_search(published, filters, page, size)
 
 
+def requested_pair_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.requested_pair_service(read_table(spark, data_dir, "airport_roles"),
+                                          _published(spark, data_dir))
+
+
+def service_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
+    """Record the published run days in the table ``history`` (default: a new one) and
+    return the periods in which each airport pair was offered."""
+    history = history or run_folder(spark, "service_history")
+    service.record_run_days(_published(spark, data_dir), history)
+    return service.service_periods(spark, history)
+
+
 # -- the same results in plain SQL (DuckDB dialect), as independent checks ----
 
 _NUMBER = r"regexp_matches(duration, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
@@ -231,3 +245,40 @@ SELECT flight_type, origin_iata, origin_country, destination_iata, destination_c
        CAST(ceil(matches_found / 100) AS BIGINT) AS total_pages
 FROM ranked WHERE position <= 100
 """
+
+_RUN_DATE = """CASE WHEN regexp_matches(updated, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    THEN CAST(try_strptime(updated, '%Y-%m-%d %H:%M:%S') AS DATE) END"""
+
+REQUESTED_PAIR_SERVICE_SQL = f"""
+WITH roles AS (
+  SELECT DISTINCT iata_code AS code, origin = 'X' AS o, destination = 'X' AS d FROM (
+    SELECT iata_code, coalesce(origin, '') AS origin, coalesce(destination, '') AS destination
+    FROM airport_roles WHERE iata_code IS NOT NULL
+      AND (origin IS NULL OR origin = 'X') AND (destination IS NULL OR destination = 'X'))),
+pairs AS (
+  SELECT DISTINCT a.code AS origin_iata, b.code AS destination_iata FROM roles a, roles b
+  WHERE a.o AND b.d AND NOT (a.d AND b.o) AND a.code <> b.code)
+SELECT origin_iata, destination_iata, count(p.updated_day) AS itineraries,
+       count(*) FILTER (WHERE num_stops = '1') AS direct, min(hours) AS fastest_hours,
+       max(nullif(p.updated_day, DATE '0001-01-01')) AS last_published
+FROM pairs LEFT JOIN (
+  SELECT origin_iata, destination_iata, num_stops, {_decimal_sql('duration')} AS hours,
+         coalesce({_RUN_DATE}, DATE '0001-01-01') AS updated_day
+  FROM published_routes) p USING (origin_iata, destination_iata)
+GROUP BY origin_iata, destination_iata
+"""
+
+SERVICE_HISTORY_SQL = f"""
+WITH rows_of_day AS (
+  SELECT origin_iata, destination_iata, run_date, count(*) AS n
+  FROM (SELECT *, {_RUN_DATE} AS run_date FROM published_routes) WHERE run_date IS NOT NULL
+  GROUP BY origin_iata, destination_iata, run_date),
+numbered AS (
+  SELECT *, dense_rank() OVER (ORDER BY run_date)
+            - row_number() OVER (PARTITION BY origin_iata, destination_iata ORDER BY run_date) AS period
+  FROM rows_of_day)
+SELECT origin_iata, destination_iata, min(run_date) AS first_run, max(run_date) AS last_run,
+       CAST(count(*) AS INTEGER) AS run_days, sum(n) AS itineraries,
+       max(run_date) = (SELECT max(run_date) FROM rows_of_day) AS is_open
+FROM numbered GROUP BY origin_iata, destination_iata, period
+"""
