@@ -18,20 +18,24 @@ def _airport_side(airports: DataFrame, side: str) -> DataFrame:
     )
 
 
-def enrich_with(segments: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Inner-join segments to airports at both ends and to carriers.
+def enrichment_steps(segments: DataFrame, airports: DataFrame,
+                     carriers: DataFrame) -> dict[str, DataFrame]:
+    """Segments after each enrichment join, by its name: origin, destination, carrier.
 
     Codes match as exact text.  An unknown code drops the segment, and a code
-    with k dimension rows gives k copies.  The order of the joins is fixed:
-    origin, destination, carrier.
+    with k dimension rows gives k copies.
     """
     carrier_side = carriers.select(F.col("code").alias("airline_code"),
                                    F.col("name").alias("airline_name"))
-    return (
-        segments.join(_airport_side(airports, "origin"), "origin", "inner")
-        .join(_airport_side(airports, "destination"), "destination", "inner")
-        .join(carrier_side, "airline_code", "inner")
-    )
+    origin = segments.join(_airport_side(airports, "origin"), "origin", "inner")
+    destination = origin.join(_airport_side(airports, "destination"), "destination", "inner")
+    return {"origin": origin, "destination": destination,
+            "carrier": destination.join(carrier_side, "airline_code", "inner")}
+
+
+def enrich_with(segments: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Segments joined to airports at both ends and to carriers; see :func:`enrichment_steps`."""
+    return enrichment_steps(segments, airports, carriers)["carrier"]
 
 
 ENRICHED_COLUMNS = [

@@ -33,6 +33,9 @@ DIMENSION_ATTRIBUTES = {
 # Elements that drive the solution walk.
 WALK_TAGS = ["itineraryFullDetail", "solution", "flight", "leg", "aircraft"]
 
+# The whole file name of a response.
+RESPONSE_FILE_NAME = r"^results(ORIGIN|DESTINATION)-([^-]+)-batch([0-9]+)\.xml$"
+
 
 def _extracted(pattern: str) -> Column:
     value = F.regexp_extract("file_name", pattern, 1)
@@ -335,6 +338,25 @@ def dimension_tables(responses: DataFrame,
     return {"cities": cities, "airports": airports, "carriers": carriers}
 
 
+def first_dimension_rows(responses: DataFrame, elements: DataFrame) -> dict[str, DataFrame]:
+    """Airports, cities and carriers with one row per code: its first element.
+
+    Files come in order of service type, ORIGIN before DESTINATION, batch number;
+    elements of a file in document order.
+    """
+    keys = with_file_key(responses.select("response_id", "file_name")).dropDuplicates(["response_id"]).select(
+        "response_id", F.struct("flight_type", F.col("query_type") != "ORIGIN", "batch_num").alias("file"))
+    found = dimension_elements(responses, elements).join(keys, "response_id")
+
+    def first(tag: str, *values: str) -> DataFrame:
+        return found.filter(F.col("tag") == tag).groupBy("code").agg(
+            F.min_by(F.struct(*values), F.struct("file", "pos")).alias("first")).select("code", "first.*")
+
+    return {"cities": first("city", "country", "name"),
+            "airports": first("airport", "city", "latitude", "longitude", "name"),
+            "carriers": first("carrier", "name", "short_name")}
+
+
 def request_coverage(grid: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned requests against landed responses, by service type, query type
     and batch: how many distinct landings each request got, and landings no

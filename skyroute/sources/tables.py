@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyroute.functions.times import wall_clock_as_utc
 from skyroute.schemas import TABLE_SCHEMAS
@@ -22,3 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "schedule_responses":
         df = df.withColumn("fetched_at", wall_clock_as_utc("fetched_at"))
     return df
+
+
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved response files, one row each, in the columns of ``schedule_responses``.
+
+    Bodies are read whole as UTF-8.  ``response_id`` is a hash of the file's name.
+    """
+    return spark.read.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_name").alias("response_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("body"))
