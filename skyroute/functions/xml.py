@@ -9,6 +9,8 @@ windows, joins and aggregates over these rows.
 
 from __future__ import annotations
 
+import collections
+import itertools
 import sys
 import xml.etree.ElementTree as ET
 from xml.parsers import expat
@@ -42,8 +44,7 @@ def _local_name(tag: str) -> str:
 
 def _document_rows(body: str | None) -> dict[str, list] | None:
     """Column lists of one document's elements in pre-order, or None when the
-    body is not one well-formed document.  One pass of start and end events;
-    no tree is built."""
+    body is not one well-formed document.  One pass of start and end events."""
     if body is None:
         return None
     rows: dict[str, list] = {k: [] for k in ("pos", "end_pos", "depth", "tag", "keys", "values",
@@ -76,30 +77,34 @@ _ELEMENT_ARROW = pa.schema([
 ])
 
 
+# Element rows sent on at once; a single larger document is sent whole.
+ROWS_AT_ONCE = 50_000
+
+
+def _element_batch(out: dict[str, list]) -> pa.RecordBatch:
+    offsets = pa.array([0, *itertools.accumulate(out["counts"])], pa.int32())
+    attrs = pa.MapArray.from_arrays(offsets, pa.array(out["keys"], pa.string()),
+                                    pa.array(out["values"], pa.string()))
+    return pa.RecordBatch.from_arrays(
+        [*[pa.array(out[f.name], f.type) for f in _ELEMENT_ARROW if f.name != "attrs"], attrs],
+        schema=_ELEMENT_ARROW)
+
+
 def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    columns = ("response_id", "pos", "end_pos", "depth", "tag", "keys", "values")
+    out: dict[str, list] = collections.defaultdict(list)
     for batch in batches:
-        out: dict[str, list] = {k: [] for k in columns}
-        offsets = [0]
-        ids = batch.column("response_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for response_id, body in zip(ids, bodies):
-            rows = _document_rows(body)
+        for response_id, body in zip(batch.column("response_id"), batch.column("body")):
+            rows = _document_rows(body.as_py())
             if rows is None:
                 continue
-            out["response_id"].extend([response_id] * len(rows["pos"]))
-            for key in ("pos", "end_pos", "depth", "tag", "keys", "values"):
-                out[key].extend(rows[key])
-            for count in rows["counts"]:
-                offsets.append(offsets[-1] + count)
-        attrs = pa.MapArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(out["keys"], pa.string()),
-                                        pa.array(out["values"], pa.string()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out["response_id"], pa.int64()), pa.array(out["pos"], pa.int32()),
-             pa.array(out["end_pos"], pa.int32()), pa.array(out["depth"], pa.int32()),
-             pa.array(out["tag"], pa.string()), attrs],
-            schema=_ELEMENT_ARROW)
+            out["response_id"].extend([response_id.as_py()] * len(rows["pos"]))
+            for key, values in rows.items():
+                out[key].extend(values)
+            if len(out["pos"]) >= ROWS_AT_ONCE:
+                yield _element_batch(out)
+                out.clear()
+    if out["pos"]:
+        yield _element_batch(out)
 
 
 def xml_elements(responses: DataFrame) -> DataFrame:
@@ -107,16 +112,17 @@ def xml_elements(responses: DataFrame) -> DataFrame:
 
     ``responses`` needs ``response_id`` and ``body``.  Each document is parsed
     by the task that holds it, so parallelism follows the number of documents.
-    Rows are built as Arrow arrays, batch by batch.
+    Rows are sent on in batches of bounded size.
     """
     return responses.select("response_id", "body").mapInArrow(_element_batches, ELEMENT_SCHEMA)
 
 
 def is_well_formed(body: str | None) -> bool:
-    """True when ``body`` is one well-formed document; parsed without a tree."""
+    """True when ``body`` is one well-formed document with declared name prefixes, so
+    that it gives element rows; parsed without a tree."""
     if body is None:
         return False
-    parser = expat.ParserCreate()
+    parser = expat.ParserCreate(namespace_separator="}")
     try:
         parser.Parse(body, True)
     except expat.ExpatError:

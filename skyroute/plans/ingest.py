@@ -129,7 +129,8 @@ def _visible(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     rows = _read_or_empty(spark, _table(root, name))
     if rows is None:
         return None
-    committed = committed_landings(spark, root).select("response_id", "attempt")
+    # Two runs may have taken the same response at once; one attempt counts.
+    committed = committed_landings(spark, root).groupBy("response_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(committed, ["response_id", "attempt"], "left_semi")
 
 

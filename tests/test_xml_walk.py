@@ -8,6 +8,7 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 import pytest
 
+from skyroute.functions import xml
 from skyroute.operators import responses as ops
 from skyroute.sources.tables import read_table
 
@@ -171,3 +172,11 @@ def test_malformed_bodies_are_flagged(spark):
     assert (rows[1].query_type, rows[1].flight_type, rows[1].batch_num) == ("ORIGIN", "J", 1)
     assert (rows[2].query_type, rows[2].flight_type, rows[2].batch_num) == (None, None, None)
     assert [r.response_id for r in ops.malformed_responses(landed).collect()] == [1]
+
+
+def test_one_rule_decides_what_is_well_formed(spark):
+    bodies = ["<a/>", "<a><x:b/></a>", "<a xmlns:x='u'><x:b/></a>", "<a>", "", None]
+    frame = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
+    parsed = {r.response_id for r in xml.xml_elements(frame).collect()}
+    well_formed = {r.response_id for r in frame.filter(xml.well_formed("body")).collect()}
+    assert parsed == well_formed == {0, 2}
