@@ -9,14 +9,15 @@ in an order that all sets share, makes them share at least one.  The order puts
 partitions that hold only frequent shingles last: a passage that very many
 documents quote brings none of them together.
 
-Sets that share signatures form candidate groups.  Within these, set sizes and
-parity bitmaps rule out most pairs, and the full sets decide the rest.
+Sets that share signatures form candidate groups.  Set sizes and parity bitmaps, a
+small part of the size of the sets, split these groups wherever no pair can be similar.
+The full sets decide within what is left.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,10 @@ COUNTED = 4_000_000
 # Texts that may share a signature for their pairs to be judged one by one.
 FEW = 3
 
-# Sets compared at once.
+# Sets, and bitmaps of sets, compared at once.
 BLOCK = 256
-# Bits of the parity bitmap that describes a set.
+BITMAP_BLOCK = 2048
+# Least bits of the parity bitmap that describes a set; larger sets have a bit for each element or more.
 PARITY_BITS = 512
 
 
@@ -83,25 +85,36 @@ def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return w.mixed(np.diff(sums) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each set, which residues of ``PARITY_BITS`` an odd number of its elements has.
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """For each set, which residues of its bitmap's width an odd number of its elements has.
 
-    Two sets differ in at least as many elements as their bitmaps do in bits."""
-    count = len(bounds) - 1
-    bits = np.repeat(np.arange(count), np.diff(bounds)) * PARITY_BITS + (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
-    odd = np.bincount(bits, minlength=count * PARITY_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.uint64).reshape(count, -1)
+    Widths are powers of two.  Two sets differ in at least as many elements as their bitmaps
+    do in bits, once the wider one is folded to the width of the other.
+    """
+    sizes = np.diff(bounds)
+    widths = np.maximum(PARITY_BITS, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    residues = (hashes & np.repeat(widths - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(np.repeat(ends - widths, sizes) + residues, minlength=widths.sum()) & 1
+    packed = np.packbits(odd.astype(bool)).tobytes()
+    return [packed[end - width:end] for end, width in zip((ends // 8).tolist(), (widths // 8).tolist())]
+
+
+def _folded(bitmap: bytes, width: int) -> np.ndarray:
+    """The bitmap at a width of ``width`` bytes, in words of 64 bits."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, width // 8), axis=0)
 
 
-def _may_be_similar(apart: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether sets of together ``sizes`` elements that differ in ``apart`` or more can be similar."""
-    return apart * (OF + SHARED) <= sizes * (OF - SHARED)
+def _may_be_similar(apart: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` that differ in ``apart`` elements or more can be similar."""
+    return (apart * (OF + SHARED) <= (a + b) * (OF - SHARED)) & (OF * np.minimum(a, b) >= SHARED * np.maximum(a, b))
 
 
 @F.arrow_udf(BooleanType())
-def _bitmaps_allow(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
-    first, second = (np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (a, b))
-    return pa.array(_may_be_similar(np.bitwise_count(first ^ second).sum(axis=1, dtype=np.int64), sizes.to_numpy()))
+def _bitmaps_allow(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
+    apart = [np.bitwise_count(_folded(x, width) ^ _folded(y, width)).sum(dtype=np.int64)
+             for x, y in zip(a.to_pylist(), b.to_pylist()) for width in [min(len(x), len(y))]]
+    return pa.array(_may_be_similar(np.array(apart, np.int64), size_a.to_numpy(), size_b.to_numpy()))
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +124,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, bounds = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)), pa.array(_digests(hashes, bounds)),
-                 pa.array([bits.tobytes() for bits in parity_bitmaps(hashes, bounds)], pa.binary())],
+                 pa.array(parity_bitmaps(hashes, bounds), pa.binary())],
                 ["doc_id", "n_shingles", "digest", "parity"])
             row += len(texts)
 
@@ -206,40 +219,67 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, sizes: np.ndarray, rare: n
         band, below, top = band + 1, top, top * 16
 
 
-def _similar_pairs(sets: list[np.ndarray], sides: np.ndarray, alone: bool) -> np.ndarray:
-    """For each set the first one that it is connected with by similar pairs."""
-    sizes = np.array([len(s) for s in sets])
-    parity = parity_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
-    label = np.arange(len(sets))
-    for k in range(1, len(sets)):
-        apart = np.bitwise_count(parity[:k] ^ parity[k]).sum(axis=1, dtype=np.int64)
-        possible = _may_be_similar(apart, sizes[:k] + sizes[k]) & (label[:k] != label[k])
-        if not alone:
-            possible &= sides[:k] != sides[k]
-        for other in np.flatnonzero(possible):
-            if label[other] != label[k]:
-                small, large = sorted((sets[other], sets[k]), key=len)
-                at = np.searchsorted(large, small).clip(max=len(large) - 1)
-                shared = int((large[at] == small).sum())
-                if OF * shared >= SHARED * (len(small) + len(large) - shared):
-                    low, high = sorted((label[other], label[k]))
+def _connected(bitmaps: list[bytes], sizes: np.ndarray, sides: np.ndarray, alone: bool,
+               similar: Callable[[int, int], bool]) -> np.ndarray:
+    """For each set the first one that it is connected with by pairs that bitmaps allow and ``similar`` accepts."""
+    widths = np.array([len(b) for b in bitmaps])
+    label = np.arange(len(bitmaps))
+    for width in np.unique(widths):
+        # Similar sets have bitmaps of the same width or of neighbouring ones.
+        rows = np.flatnonzero((widths == width) | (widths == 2 * width))
+        bits = np.array([_folded(bitmaps[r], width) for r in rows])
+        for at in range(1, len(rows)):
+            row, others = rows[at], rows[:at]
+            possible = (label[others] != label[row]) & (np.minimum(widths[others], widths[row]) == width)
+            if not alone:
+                possible &= sides[others] != sides[row]
+            near = np.flatnonzero(possible)
+            apart = np.bitwise_count(bits[near] ^ bits[at]).sum(axis=1, dtype=np.int64)
+            for other in others[near[_may_be_similar(apart, sizes[others[near]], sizes[row])]]:
+                if label[other] != label[row] and similar(other, row):
+                    low, high = sorted((label[other], label[row]))
                     label[label == high] = low
     return label
 
 
-def _verified(table: pa.Table) -> pa.Table:
+def _links(table: pa.Table, connected: Callable[[np.ndarray, np.ndarray, bool], np.ndarray]) -> pa.Table:
+    """Links from the rows of each block pair to the first row that they are connected with."""
     pairs, ids = table["pair"].to_numpy(), table["id"].to_numpy()
-    sides, alone, sets = table["side"].to_numpy(), table["alone"].to_numpy(zero_copy_only=False), table["elements"]
+    sides, alone = table["side"].to_numpy(), table["alone"].to_numpy(zero_copy_only=False)
     order = np.argsort(pairs, kind="stable")
     found = [np.zeros((0, 2), np.int64)]
     for rows in np.split(order, np.flatnonzero(np.diff(pairs[order])) + 1):
-        members = [np.frombuffer(sets[int(r)].as_buffer(), np.uint64) for r in rows]
-        label = _similar_pairs(members, sides[rows], alone[rows[0]])
+        label = connected(rows, sides[rows], alone[rows[0]])
         found.append(np.column_stack([ids[rows], ids[rows[label]]])[label != np.arange(len(rows))])
     links = np.unique(np.concatenate(found), axis=0)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _possible_links(table: pa.Table) -> pa.Table:
+    """Links that sizes and bitmaps do not rule out."""
+    sizes, bitmaps = table["n"].to_numpy(), table["parity"]
+    return _links(table, lambda rows, sides, alone: _connected(
+        [bitmaps[int(r)].as_py() for r in rows], sizes[rows], sides, alone, lambda a, b: True))
+
+
+def _verified_links(table: pa.Table) -> pa.Table:
+    """Links between sets that are similar."""
+    def connected(rows: np.ndarray, sides: np.ndarray, alone: bool) -> np.ndarray:
+        sets = [np.frombuffer(table["elements"][int(r)].as_buffer(), np.uint64) for r in rows]
+        sizes = np.array([len(s) for s in sets])
+
+        def similar(a: int, b: int) -> bool:
+            small, large = sorted((sets[a], sets[b]), key=len)
+            at = np.searchsorted(large, small).clip(max=len(large) - 1)
+            shared = int((large[at] == small).sum())
+            return OF * shared >= SHARED * (len(small) + len(large) - shared)
+
+        bitmaps = parity_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+        return _connected(bitmaps, sizes, sides, alone, similar)
+
+    return _links(table, connected)
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
@@ -266,7 +306,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     described = stored(docs.select("doc_id", "text").mapInArrow(
         _described, "doc_id long, n_shingles long, digest long, parity binary"), "shingle-sets")
-    sets = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"))
+    sets = stored(described.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")), "different-sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, total))
 
@@ -287,32 +328,36 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     def earlier(steps: int) -> Column:
         n = F.lag("n", steps).over(by_size)
         near = n * OF >= F.col("n") * SHARED
-        return F.when(near, F.struct(F.lag("digest", steps).over(by_size).alias("b"), (n + F.col("n")).alias("sizes")))
+        return F.when(near, F.lag("digest", steps).over(by_size))
 
     pairs = (rows.select(F.col("digest").alias("a"), (F.count("*").over(holders) > FEW).alias("many"),
                          earlier(1).alias("one"), earlier(2).alias("two"))
-             .select("a", "many", F.explode(F.array("one", F.when(~F.col("many"), F.col("two")))).alias("other"))
-             .where("other.b != a")
-             .select(F.greatest("a", "other.b").alias("a"), F.least("a", "other.b").alias("b"), "many", "other.sizes")
+             .select("a", "many", F.explode(F.array("one", F.when(~F.col("many"), F.col("two")))).alias("b"))
+             .where("b != a")
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "many")
              .distinct())
     pairs = stored(pairs, "signature-pairs")
-    bitmaps = described.where("n_shingles > 0").groupBy("digest").agg(F.first("parity").alias("parity"))
+    first, second = (sets.select(*[F.col(c).alias(f"{c}_{end}") for c in ("digest", "n", "parity")]) for end in "ab")
     judged = (pairs.where(~F.col("many"))
-              .join(bitmaps.select(F.col("digest").alias("a"), F.col("parity").alias("parity_a")), "a")
-              .join(bitmaps.select(F.col("digest").alias("b"), F.col("parity").alias("parity_b")), "b")
-              .where(_bitmaps_allow("parity_a", "parity_b", "sizes")))
-    shared = pairs.where("many").select("a", "b").union(judged.select("a", "b"))
-    candidates = stored(connected_components(shared).withColumnRenamed("id", "digest").join(sets, "digest")
-                        .select("id", F.col("component_id").alias("candidate_group")), "candidates")
+              .join(first, F.col("a") == F.col("digest_a")).join(second, F.col("b") == F.col("digest_b"))
+              .where(_bitmaps_allow("parity_a", "parity_b", "n_a", "n_b")))
+    sharing = connected_components(pairs.where("many").select("a", "b").union(judged.select("a", "b")))
+    described_groups = stored(sharing.withColumnRenamed("id", "digest").join(sets, "digest")
+                              .select("id", "n", "parity", F.col("component_id").alias("sharing")), "sharing-sets")
+    possible = (in_block_pairs(described_groups, "sharing", "id", BITMAP_BLOCK)
+                .select("batch", "pair", "side", "alone", "id", "n", "parity").groupBy("batch")
+                .applyInArrow(_possible_links, "a long, b long"))
+    candidates = stored(connected_components(possible).withColumnRenamed("component_id", "candidate_group"), "candidates")
 
     wanted = BloomLevel(candidates.select(F.col("id").alias("key")), candidates.count(), 0.01, 0)
     elements = docs.where(wanted.passes(F.col("doc_id"))).select("doc_id", "text").mapInArrow(
         _packed_sets, "id long, elements binary")
     compared = in_block_pairs(candidates, "candidate_group", "id", BLOCK).join(elements, "id")
     links = (compared.select("batch", "pair", "side", "alone", "id", "elements").groupBy("batch")
-             .applyInArrow(_verified, "a long, b long"))
+             .applyInArrow(_verified_links, "a long, b long"))
     linked = connected_components(links)
-    groups = sets.join(linked, "id", "left").select("digest", F.coalesce("component_id", "id").alias("component_id"))
+    groups = sets.select("id", "digest").join(linked, "id", "left").select(
+        "digest", F.coalesce("component_id", "id").alias("component_id"))
     return described.drop("parity").join(groups, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -93,6 +93,17 @@ def test_sets_at_the_threshold_share_a_signature(size):
         assert found[0] & found[1]
 
 
+@pytest.mark.parametrize("size", [1, 500, 512, 600, 1024, 1200, 5000])
+def test_bitmaps_keep_similar_sets_and_split_others(size):
+    rng = np.random.default_rng(size)
+    larger = rng.integers(0, 1 << 64, size, np.uint64)
+    sets = [np.sort(s) for s in (larger, larger[size // 4:], rng.integers(0, 1 << 64, size, np.uint64))]
+    sizes = np.array([len(s) for s in sets])
+    bitmaps = jaccard_groups.parity_bitmaps(np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)]))
+    label = jaccard_groups._connected(bitmaps, sizes, np.zeros(3), True, lambda a, b: True)
+    assert label.tolist() == [0, 0, 2]
+
+
 def test_connected_components(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, 3), (3, 7), (9, 7), (5, 5)]
     found = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
