@@ -79,6 +79,24 @@ def published_search(published: DataFrame, filters: dict[str, str], page: int =
             .select(*SEARCH_COLUMNS, F.lit(pages).cast("bigint").alias("total_pages")))
 
 
+def search_after(published: DataFrame, filters: dict[str, str], last: dict[str, object],
+                 given: int = 1, size: int = 100) -> DataFrame:
+    """The next ``size`` rows of a search after the row ``last`` (its ten search columns).
+
+    ``given`` says how many rows equal to ``last`` earlier pages held.  However
+    deep the page, tasks keep only ``given + size`` rows each.
+    """
+    if given < 1 or size < 1:
+        raise ValueError("given and size start at 1")
+    rows = search_columns(matching_rows(published, filters))
+    kinds = {f.name: f.dataType for f in rows.schema}
+    key = F.struct(*[F.col(c).cast("string").alias(c) for c in SEARCH_COLUMNS])
+    end = F.struct(*[F.lit(last[c]).cast(kinds[c]).cast("string").alias(c) for c in SEARCH_COLUMNS])
+    order = [F.col(c).cast("string").asc_nulls_first() for c in SEARCH_COLUMNS]
+    return (rows.filter(key >= end).orderBy(*order).offset(given).limit(size)
+            .select(*SEARCH_COLUMNS))
+
+
 def search_response(page_rows: DataFrame, page: int) -> str:
     """The JSON body a search endpoint answers with: the page's rows as
     objects of text values (null as empty text), the page and page count.

@@ -218,6 +218,17 @@ def test_search_pages(spark):
     assert page[0].position == 201 and page[0].total_pages == 3
 
 
+def test_search_continues_after_a_row(spark):
+    published = _published_rows(spark, 7).unionByName(_published_rows(
+        spark, 5, departure_dt="2026-03-05 10:02:00+01:00", duration="None")).coalesce(1)
+    published = published.unionByName(published)
+    everything = search.published_search(published, {}, size=100).drop("total_pages").collect()
+    found = everything[:5]
+    while page := search.search_after(published, {}, found[-1].asDict(), found.count(found[-1]), 5).collect():
+        found += page
+    assert found == everything and len(found) == 24
+
+
 def test_search_filters_are_literal(spark):
     published = _published_rows(spark, 3).unionByName(
         _published_rows(spark, 2, origin_country="x' OR '1'='1"))
