@@ -18,10 +18,6 @@ def _itinerary() -> Column:
     return F.struct(*ITINERARY_KEY)
 
 
-def _batch() -> Column:
-    return F.struct(*BATCH_KEY)
-
-
 def known_service_type(c: str = "flight_type") -> Column:
     return F.col(c).isin(VALID_SERVICE_CODES)
 
@@ -30,35 +26,54 @@ def _ratio(numerator: str, denominator: str) -> Column:
     return F.when(F.col(denominator) > 0, F.col(numerator) / F.col(denominator)).cast("double")
 
 
+def _batches(segments: DataFrame) -> DataFrame:
+    """Segments and itineraries of each batch.
+
+    Batches consist of whole itineraries, and coarser grains of whole batches, so
+    distinct counts become sums and no row is repeated for them.
+    """
+    itineraries = segments.groupBy(*ITINERARY_KEY).agg(F.count(F.lit(1)).alias("segments"))
+    return itineraries.groupBy(*BATCH_KEY).agg(
+        F.sum("segments").alias("segments"), F.count(F.lit(1)).alias("itineraries"))
+
+
+def _totals() -> list[Column]:
+    """Segments, itineraries and batches over rows of ``_batches``."""
+    return [F.coalesce(F.sum("segments"), F.lit(0)).alias("segments"),
+            F.coalesce(F.sum("itineraries"), F.lit(0)).alias("itineraries"),
+            F.count("itineraries").alias("batches")]
+
+
 def stats_overall(segments: DataFrame) -> DataFrame:
     """Segments, distinct itineraries, distinct batches and segments per itinerary."""
-    return segments.agg(
-        F.count(F.lit(1)).alias("segments"),
-        F.count_distinct(_itinerary()).alias("itineraries"),
-        F.count_distinct(_batch()).alias("batches"),
-    ).withColumn("segments_per_itinerary", _ratio("segments", "itineraries"))
+    return _batches(segments).agg(*_totals()).withColumn(
+        "segments_per_itinerary", _ratio("segments", "itineraries"))
 
 
 def stats_by_service_type(segments: DataFrame) -> DataFrame:
     return (
-        segments.groupBy("flight_type")
-        .agg(
-            F.count(F.lit(1)).alias("segments"),
-            F.count_distinct(_itinerary()).alias("itineraries"),
-            F.count_distinct(_batch()).alias("batches"),
-        )
+        _batches(segments).groupBy("flight_type").agg(*_totals())
         .withColumn("segments_per_itinerary", _ratio("segments", "itineraries"))
         .withColumn("known", known_service_type())
     )
 
 
 def stats_by_query_type(segments: DataFrame) -> DataFrame:
-    return segments.groupBy("flight_type", "query_type").agg(
-        F.count(F.lit(1)).alias("segments"),
-        F.count_distinct(_itinerary()).alias("itineraries"),
-        F.count_distinct(_batch()).alias("batches"),
-        F.count_distinct("origin").alias("origins"),
-        F.count_distinct("destination").alias("destinations"),
+    """Counts per service and query type, with distinct origins and destinations.
+
+    Airports are reduced to distinct codes in every task before they are counted.
+    """
+    airports = segments.select("flight_type", "query_type", F.explode(F.array(
+        F.struct(F.lit("origin").alias("end"), F.col("origin").alias("code")),
+        F.struct(F.lit("destination").alias("end"), F.col("destination").alias("code")),
+    )).alias("airport")).select("flight_type", "query_type", "airport.*").distinct()
+    return (
+        _batches(segments).unionByName(airports, allowMissingColumns=True)
+        .groupBy("flight_type", "query_type").agg(
+            *_totals(),
+            F.count(F.when(F.col("end") == "origin", F.col("code"))).alias("origins"),
+            F.count(F.when(F.col("end") == "destination", F.col("code"))).alias("destinations"),
+        )
     )
 
 
@@ -70,11 +85,7 @@ def stats_rollup(segments: DataFrame) -> DataFrame:
     distinct counts at a coarser grain are sums over the finer one.  Only the
     finest grain reads the segments; a rollup over its few rows adds them up.
     """
-    finest = segments.groupBy("flight_type", "query_type").agg(
-        F.count(F.lit(1)).alias("segments"),
-        F.count_distinct(_itinerary()).alias("itineraries"),
-        F.count_distinct(_batch()).alias("batches"),
-    )
+    finest = _batches(segments).groupBy("flight_type", "query_type").agg(*_totals())
     rolled = finest.rollup("flight_type", "query_type").agg(
         F.grouping_id().alias("gid"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("segments", "itineraries", "batches")],
