@@ -22,6 +22,7 @@ from skyroute.plans.ingest import (
     ingest_responses,
 )
 from skyroute.plans.publish_jobs import derby_url
+from skyroute.sinks import versions
 from skyroute.sinks.files import (
     display_named,
     read_csv_snapshot,
@@ -62,6 +63,15 @@ def test_parquet_latest_holds_only_the_last_write(spark, data_root, tmp_path):
         map(tuple, stringify(display_named(published)).collect()))
 
 
+def test_latest_version_skips_a_write_without_files(spark, tmp_path):
+    root = str(tmp_path / "dataset")
+    assert versions.latest_version(spark, root) is None
+    older, newer = versions.new_version(), versions.new_version()
+    spark.range(3).write.parquet(versions.version_path(root, older))
+    (tmp_path / "dataset" / f"v={newer}" / "_temporary" / "0").mkdir(parents=True)
+    assert versions.latest_version(spark, root) == older
+
+
 def test_jdbc_reload_truncates_and_counts(spark, data_root, tmp_path):
     published = _published(spark, data_root, "odd")
     url = derby_url(str(tmp_path / "db"))
