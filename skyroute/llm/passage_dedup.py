@@ -76,22 +76,37 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame, least_bytes: int = 96) -> DataFrame:
     """Runs of at least ``least_bytes`` bytes of ``docs`` (doc_id, text) that occur in other documents too.
 
-    Returns one row per run: doc_id, ``start`` and ``end`` (bytes of the UTF-8 text),
+    Returns one row per part of a run: doc_id, ``start`` and ``end`` (bytes of the UTF-8 text),
     ``copies`` (of its most frequent chunk) and ``first_doc_id``, the smallest doc_id
-    that holds one of its chunks; removing all runs whose first_doc_id is another document
-    keeps one copy.  A run covers whole chunks, so up to some 50 bytes at either end of a passage
-    may be left out.  Null texts and texts shorter than a chunk have no runs.
+    that holds its chunks.  A run has a part for each first_doc_id, which may be shorter than
+    ``least_bytes``.  Bytes of a chunk that no earlier document holds are in parts
+    of the document itself only, so removing all parts whose first_doc_id is another document
+    keeps one copy of every chunk.  A run covers whole chunks, so up to some 50 bytes at either end
+    of a passage may be left out.  Null texts and texts shorter than a chunk have no runs.
     """
     chunks = docs.select("doc_id", "text").mapInArrow(_chunk_rows, "doc_id long, start int, end int, digest long")
-    shared = chunks.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
-    ).where("first_doc_id < last_doc_id").drop("last_doc_id")
-    found = chunks.join(shared, "digest")
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    copies = Window.partitionBy("digest")
+    found = chunks.withColumns({
+        "copies": F.count("*").over(copies), "first_doc_id": F.min("doc_id").over(copies),
+        "last_doc_id": F.max("doc_id").over(copies)}).where("first_doc_id < last_doc_id").drop("last_doc_id", "digest")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("start") <= reached, 0).otherwise(1)
-    return (found.withColumn("begins", begins)
-            .withColumn("run", F.sum("begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                          F.max("copies").alias("copies"), F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("end") - F.col("start") >= least_bytes).drop("run"))
+    turns = F.when(F.col("first_doc_id") == F.lag("first_doc_id").over(in_order), F.col("begins")).otherwise(1)
+    parts = (found.withColumn("begins", begins).withColumn("turns", turns)
+             .withColumns({"run": F.sum("begins").over(so_far), "part": F.sum("turns").over(so_far)})
+             .groupBy("doc_id", "run", "part").agg(
+                 F.min("start").alias("start"), F.max("end").alias("end"), F.max("copies").alias("copies"),
+                 F.min("first_doc_id").alias("first_doc_id")))
+    run = Window.partitionBy("doc_id", "run")
+    own = F.col("first_doc_id") == F.col("doc_id")
+    # Chunks overlap.  What a document holds first is cut out of the parts before and after it.
+    before = F.max(F.when(own, F.col("end"))).over(run.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(own, F.col("start"))).over(run.orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.withColumn("length", F.max("end").over(run) - F.min("start").over(run))
+            .withColumns({"before": before, "after": after})
+            .where(F.col("length") >= least_bytes)
+            .select("doc_id", F.when(own, F.col("start")).otherwise(F.greatest("start", "before")).alias("start"),
+                    F.when(own, F.col("end")).otherwise(F.least("end", "after")).alias("end"), "copies", "first_doc_id")
+            .where("start < end"))

@@ -231,6 +231,18 @@ def test_repeated_passages(spark, texts):
     assert repeated_passages(docs.where("doc_id < 85 and doc_id > 25 and doc_id < 60")).count() == 0
 
 
+def test_removing_repeated_passages_keeps_one_copy(spark):
+    rng = random.Random(8)
+    a, b, c = (sentence(rng, 120) for _ in range(3))
+    whole = {1: f"{a} {b}", 5: f"{a} {b} {c}", 9: f"{b} {c}"}
+    left = {k: bytearray(t.encode()) for k, t in whole.items()}
+    for row in repeated_passages(spark.createDataFrame(list(whole.items()), DOCS)).collect():
+        if row.first_doc_id != row.doc_id:
+            left[row.doc_id][row.start:row.end] = bytes(row.end - row.start)
+    for passage in (a, b, c):
+        assert sum(passage.encode()[80:-80] in text for text in left.values()) == 1
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"xa": "abcde", "xb": "bcdef", "xc": "cdefg", "xd": "éèdea", "xe": "mnopa", "xf": "mnope"}
