@@ -1,6 +1,6 @@
 """Passages that repeat across documents, by content-defined chunking.
 
-A gear hash over the last 16 bytes marks chunk boundaries, on average every 32
+A gear hash over the last 16 bytes marks chunk boundaries, on average every 16
 bytes.  Boundaries depend on nearby bytes alone, so an insertion moves
 them along with the text.  From each boundary a chunk reaches to the first one
 that lies at least ``LEAST_CHUNK`` bytes further on; chunks with the same digest
@@ -22,7 +22,7 @@ from skyroute.llm import words as w
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BOUNDARY_BITS = 5
+BOUNDARY_BITS = 4
 LEAST_CHUNK = 64
 # Text that repeats a few bytes over and over may have no boundary; it gets one this often.
 MOST_BETWEEN = 256

@@ -243,6 +243,14 @@ def test_removing_repeated_passages_keeps_one_copy(spark):
         assert sum(passage.encode()[80:-80] in text for text in left.values()) == 1
 
 
+def test_passages_of_fifty_words_are_found(spark):
+    rng = random.Random(9)
+    passages = [sentence(rng, 50) for _ in range(400)]
+    texts_ = [f"{sentence(rng, 40)} {p} {sentence(rng, 40)}" for p in passages for _ in range(2)]
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(list(enumerate(texts_)), DOCS)).collect()}
+    assert len(found) == len(texts_)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"xa": "abcde", "xb": "bcdef", "xc": "cdefg", "xd": "éèdea", "xe": "mnopa", "xf": "mnope"}
