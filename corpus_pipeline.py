@@ -2,12 +2,14 @@
 
 ``run(spark, data_dir)`` applies the stages in ``STAGES`` to the documents of a data
 folder.  Each stage is a function of ``(spark, docs, data_dir)``; its result is
-written as Parquet and read again as the next stage's ``docs``.
+written as Parquet and read again as the next stage's ``docs``.  The first stage numbers
+the rows in the column ``row_id``, by which later ones find them again: a doc_id may be
+null or repeated.  The last stage drops it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyroute.llm.byte_shards import byte_shards
@@ -21,17 +23,23 @@ from skyroute.llm.shared import stored
 def identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a known language; ``lang`` becomes the predicted one.
 
-    Documents without text or letters go.
+    Documents without text or letters go.  The others get a number each, ``row_id``.
     """
     model = fit_languages(docs)
     predicted = docs.withColumn("lang", predicted_language(F.col("text"), model)["lang"])
-    return predicted.where(F.col("text").rlike(r"\p{L}"))
+    return predicted.where(F.col("text").rlike(r"\p{L}")).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar documents."""
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest doc_id of each group of similar documents.
+
+    Of several rows with that doc_id one stays; rows without a doc_id come last.
+    """
+    groups = similar_documents(docs.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = groups.join(docs.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,10 +49,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mixture of sources takes it, from 0 to 2 times."""
-    copies = mixed_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    """Each document as often as the mixture of sources takes it, from 0 to 2 times; copies are numbered anew."""
+    copies = mixed_sources(docs, "row_id").where("copies > 0").select("row_id", "copies")
+    return (docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(docs.columns).withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,13 +61,9 @@ def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     A document that the mixture repeats has a place for each copy.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 16
-    # One short list per document: the mixture takes it twice at most.
-    places = byte_shards(docs, size, SHARDS).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return (docs.withColumn("copy", copy).join(places, "doc_id")
-            .select(*docs.columns, F.element_at("places", F.col("copy")).alias("place"))
-            .select(*docs.columns, "place.shard", "place.slot"))
+    places = byte_shards(docs.select(F.col("row_id").alias("doc_id"), "text"), size, SHARDS).select(
+        F.col("doc_id").alias("row_id"), "shard", "slot")
+    return docs.join(places, "row_id").drop("row_id")
 
 
 STAGES = [

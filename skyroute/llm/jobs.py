@@ -47,12 +47,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
-def mixed_sources(docs: DataFrame) -> DataFrame:
+def mixed_sources(docs: DataFrame, *kept: str) -> DataFrame:
     """Copies of each document when sources, in order of name, weigh 5, 2, 1, 5, ...
 
     Together they take one and a half times all words, and none more than twice its own.
+    The columns ``kept`` stay with their rows.
     """
-    sized = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    sized = stored(docs.select(*kept, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                                .cast("long").alias("size")), "document-words")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))  # one row per source
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))

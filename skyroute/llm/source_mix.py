@@ -44,11 +44,11 @@ def _chance(*keys: Column) -> Column:
 
 
 def _settled(doc: Column, taken: Column) -> Column:
-    return F.array(F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), taken.cast("int").alias("extra")))
+    return F.array(F.struct(doc["row"].alias("row"), taken.cast("int").alias("extra")))
 
 
 def _with_share(doc: Column, share: Column) -> Column:
-    return F.struct(doc["doc_id"].alias("doc_id"), doc["size"].alias("size"), share.alias("share"))
+    return F.struct(doc["name"].alias("name"), doc["row"].alias("row"), doc["size"].alias("size"), share.alias("share"))
 
 
 def _meet(state: Column, new: Column) -> Column:
@@ -57,7 +57,7 @@ def _meet(state: Column, new: Column) -> Column:
     room_old, room_new = old["size"] * (1 - old["share"]), new["size"] * (1 - new["share"])
     has_old, has_new = old["size"] * old["share"], new["size"] * new["share"]
     to_old, to_new = F.least(room_old, has_new), F.least(has_old, room_new)
-    old_gains = _chance(old["doc_id"], new["doc_id"]) * (to_old + to_new) < to_new
+    old_gains = _chance(old["name"], new["name"]) * (to_old + to_new) < to_new
 
     def step(done: Column, still_open: Column) -> Column:
         return F.struct(still_open.alias("open"), F.concat(state["done"], done).alias("done"))
@@ -73,8 +73,8 @@ def _meet(state: Column, new: Column) -> Column:
 def _settle_groups(documents: DataFrame) -> DataFrame:
     """Settle all but one document of each (source, group), long ones first, so that a short one is left."""
     members = F.sort_array(F.collect_list(F.struct(
-        (-F.col("size")).alias("longest"), F.xxhash64("doc_id").alias("order"),
-        F.struct("doc_id", "size", "share").alias("doc"))))["doc"]
+        (-F.col("size")).alias("longest"), F.xxhash64("name").alias("order"),
+        F.struct("name", "row", "size", "share").alias("doc"))))["doc"]
     start = F.struct(F.col("docs")[0].alias("open"), F.slice(_settled(F.col("docs")[0], F.lit(0)), 1, 0).alias("done"))
     rest = F.slice("docs", 2, F.size("docs"))
     return (documents.groupBy("source", "group").agg(members.alias("docs"))
@@ -86,31 +86,35 @@ def document_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """How often to take each document so that every source comes to its target.
 
     ``sized`` has doc_id, source and size (words); ``targets`` has source,
-    source_size and target.  Returns doc_id, source, size and ``copies``.  A
+    source_size and target.  Returns each row of ``sized`` with ``copies``, rows without
+    a doc_id or with a repeated one included.  A
     document is taken floor(x) or floor(x) + 1 times, where x is its source's
     target over its size; documents without words count as floor(x).  A source
     misses its target by at most half of one document.  The same rows give the same
     copies on every run.
     """
     spread = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    shares = sized.join(targets.select(F.col("source").alias("of"), "source_size", "target"),
+    # A row goes by its number, as doc_id may be null or repeated; chance goes by doc_id where there is one.
+    rows = stored(sized.withColumn("row", F.monotonically_increasing_id()), "source-mix-rows")
+    shares = rows.join(targets.select(F.col("source").alias("of"), "source_size", "target"),
                         F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", F.floor(spread).alias("whole"), (spread - F.floor(spread)).alias("share"))
-    per_source = sized.groupBy("source").count()
+        rows["*"], F.coalesce("doc_id", "row").alias("name"), F.floor(spread).alias("whole"),
+        (spread - F.floor(spread)).alias("share"))
+    per_source = rows.groupBy("source").count()
     largest = per_source.agg(F.max("count")).first()[0] or 0
     groups = max(1, -(-largest // GROUP))
     mixing = (F.col("share") > 0) & (F.col("size") > 0)
     pending = shares.where(mixing).select(
-        "source", F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.lit(groups)).alias("group"),
-        "doc_id", F.col("size").cast("double").alias("size"), "share")
-    settled = shares.where(~mixing).select("doc_id", F.lit(0).alias("extra"))
+        "source", F.pmod(F.xxhash64(F.lit("group"), "name"), F.lit(groups)).alias("group"),
+        "name", "row", F.col("size").cast("double").alias("size"), "share")
+    settled = shares.where(~mixing).select("row", F.lit(0).alias("extra"))
     while True:
         level = stored(_settle_groups(pending), "source-mix")
-        settled = settled.unionByName(level.select(F.inline("done")).select("doc_id", "extra"))
+        settled = settled.unionByName(level.select(F.inline("done")).select("row", "extra"))
         if groups == 1:
-            last = level.select("open.doc_id", F.round("open.share").cast("int").alias("extra"))
+            last = level.select("open.row", F.round("open.share").cast("int").alias("extra"))
             break
         groups = -(-groups // GROUP)
         pending = level.select("source", F.floor(F.col("group") / GROUP).alias("group"), "open.*")
     extra = settled.unionByName(last)
-    return shares.join(extra, "doc_id").select("doc_id", "source", "size", (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
+    return shares.join(extra, "row").select(*sized.columns, (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
