@@ -11,11 +11,11 @@ into the document, and a comparison of all words decides.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,10 @@ from skyroute.llm import words as w
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The benchmark's windows are held by every task; they take about 20 times the text.
-MAX_BENCHMARK_BYTES = 16 << 20
+# A task holds about this many windows of the benchmark at once; each takes some 120 bytes.
+PART_WINDOWS = 2_000_000
+# Text that a task takes through all parts of a larger benchmark at once.
+GROUP_BYTES = 32 << 20
 
 MATCH_TYPE = "struct<n_words:long, n_hit:long, spans:array<struct<first:int,last:int>>, item_ids:array<long>>"
 MATCH_ARROW = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
@@ -32,24 +34,34 @@ MATCH_ARROW = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()),
                          ("item_ids", pa.list_(pa.int64()))])
 
 
-def _item_windows(benchmark: pa.Table, size: int) -> dict[str, np.ndarray]:
+def _distinct(blocks: list[tuple[np.ndarray, int, int | None]]) -> dict[str, np.ndarray]:
     """Distinct windows with their words (padded by 0) and length, and the items that hold each."""
-    blocks, lengths, items = [np.zeros((0, size), np.uint64)], [], []
-    for item_id, text in zip(benchmark["item_id"].to_pylist(), benchmark["text"].to_pylist()):
+    lengths = np.concatenate([np.full(len(block), length, np.uint64) for block, length, _ in blocks])
+    named = np.concatenate([np.full(len(block), item is not None) for block, _, item in blocks])
+    items = np.concatenate([np.full(len(block), item or 0, np.int64) for block, _, item in blocks])
+    keyed = np.column_stack([np.concatenate([block for block, _, _ in blocks]), lengths])
+    windows, which = np.unique(keyed, axis=0, return_inverse=True)
+    pairs = np.unique(np.column_stack([which.reshape(-1)[named], items[named]]), axis=0)
+    return {"words": windows[:, :-1], "length": windows[:, -1].astype(np.int64), "pairs": pairs}
+
+
+def _window_parts(items: Iterable[tuple[int | None, str | None]], size: int) -> Iterator[dict[str, np.ndarray]]:
+    """The windows of all items, in parts of about ``PART_WINDOWS``."""
+    blocks, held = [], 0
+    for item_id, text in items:
         found, _ = w.word_hashes(*w.text_bytes(pa.array([text], pa.string())), w.ALPHANUMERIC)
-        if not len(found):
-            continue
         length = min(size, len(found))
-        block = np.zeros((len(found) - length + 1, size), np.uint64)
-        block[:, :length] = np.lib.stride_tricks.sliding_window_view(found, length)
-        blocks.append(block)
-        lengths += [length] * len(block)
-        items += [item_id] * len(block)
-    keyed = np.column_stack([np.concatenate(blocks), np.array(lengths, np.uint64)])
-    windows, which = np.unique(keyed, axis=0, return_inverse=True)
-    named = np.array([i is not None for i in items], bool)
-    pairs = np.unique(np.column_stack([which.reshape(-1)[named], np.array([i for i in items if i is not None], np.int64)]), axis=0)
-    return {"words": windows[:, :size], "length": windows[:, size].astype(np.int64), "pairs": pairs}
+        for at in range(0, len(found) - length + 1 if length else 0, PART_WINDOWS):
+            words = found[at:at + PART_WINDOWS + length - 1]
+            block = np.zeros((len(words) - length + 1, size), np.uint64)
+            block[:, :length] = np.lib.stride_tricks.sliding_window_view(words, length)
+            blocks.append((block, length, item_id))
+            held += len(block)
+            if held >= PART_WINDOWS:
+                yield _distinct(blocks)
+                blocks, held = [], 0
+    if blocks:
+        yield _distinct(blocks)
 
 
 def _corpus_counts(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, int]:
@@ -99,8 +111,8 @@ def _expanded(first: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndar
     return source, np.arange(len(source)) - np.repeat(ends - counts, counts) + first[which][source]
 
 
-def _matches(texts: pa.Array, index: dict[str, np.ndarray]) -> pa.Array:
-    found, bounds = w.word_hashes(*w.text_bytes(texts), w.ALPHANUMERIC)
+def _hits(found: np.ndarray, bounds: np.ndarray, index: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word lies in a matching window, and the pairs of text and item that share one."""
     keys = index["keys"]
     at = np.searchsorted(keys, found)
     at[at == len(keys)] = 0
@@ -118,7 +130,12 @@ def _matches(texts: pa.Array, index: dict[str, np.ndarray]) -> pa.Array:
     change = np.zeros(len(found) + 1, np.int64)
     np.add.at(change, start, 1)
     np.add.at(change, start + length, -1)
-    hit = np.cumsum(change)[:-1] > 0
+    source, item = _expanded(index["item_first"], window)
+    return np.cumsum(change)[:-1] > 0, np.unique(np.column_stack([doc[source], index["item"][item]]), axis=0)
+
+
+def _described(bounds: np.ndarray, hit: np.ndarray, items: np.ndarray) -> pa.Array:
+    """The result for each text, from its words' hits and its items."""
     hits = np.concatenate([[0], np.cumsum(hit)])
     places = np.flatnonzero(hit)
     of = np.searchsorted(bounds, places, side="right") - 1
@@ -127,14 +144,50 @@ def _matches(texts: pa.Array, index: dict[str, np.ndarray]) -> pa.Array:
     ends = np.roll(begins, -1)
     spans = pa.StructArray.from_arrays([pa.array(places[begins] - bounds[of[begins]], pa.int32()),
                                         pa.array(places[ends] - bounds[of[ends]], pa.int32())], ["first", "last"])
-    source, item = _expanded(index["item_first"], window)
-    items = np.unique(np.column_stack([doc[source], index["item"][item]]), axis=0)
     return pa.StructArray.from_arrays(
         [pa.array(np.diff(bounds), pa.int64()), pa.array(np.diff(hits[bounds]), pa.int64()),
-         w.lists(of[begins], spans, len(texts)), w.lists(items[:, 0], pa.array(items[:, 1], pa.int64()), len(texts))],
+         w.lists(of[begins], spans, len(bounds) - 1), w.lists(items[:, 0], pa.array(items[:, 1], pa.int64()), len(bounds) - 1)],
         fields=list(MATCH_ARROW))
 
 
+def _loaded(parts: list[Broadcast]) -> Iterator[dict[str, np.ndarray]]:
+    """The value of each part; of several, only one stays in memory."""
+    for part in parts:
+        yield part.value
+        if len(parts) > 1 and hasattr(part, "_path"):
+            vars(part).pop("_value", None)
+
+
+def _grouped(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[list[pa.Array]]:
+    """Consecutive batches that together have at least ``least_bytes``."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += batch.nbytes
+        if held >= least_bytes:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
+def _matches(batches: list[pa.Array], parts: list[Broadcast]) -> Iterator[pa.Array]:
+    """The result for each batch, from all parts of the benchmark."""
+    texts = [[w.word_hashes(*w.text_bytes(t), w.ALPHANUMERIC) for t in w.chunks(batch)] for batch in batches]
+    hits = [[np.zeros(len(found), bool) for found, _ in chunks] for chunks in texts]
+    items = [[np.zeros((0, 2), np.int64) for _ in chunks] for chunks in texts]
+    for index in _loaded(parts):
+        for b, chunks in enumerate(texts):
+            for c, (found, bounds) in enumerate(chunks):
+                hit, shared = _hits(found, bounds, index)
+                hits[b][c] |= hit
+                items[b][c] = np.unique(np.concatenate([items[b][c], shared]), axis=0)
+        del index
+    for chunks, hit, shared in zip(texts, hits, items):
+        yield pa.concat_arrays([_described(bounds, h, i) for (_, bounds), h, i in zip(chunks, hit, shared)]
+                               or [pa.array([], MATCH_ARROW)])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Column:
     """What ``docs.text`` has in common with the texts of ``benchmark`` (item_id, text).
 
@@ -143,24 +196,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     each run of such words) and ``item_ids`` (ascending) of the items with a
     matching window.  An item shorter than ``window`` words is one window.  A null
     or empty text has no words; a null or empty item matches nothing; a
-    null item_id marks words but is not listed.  The corpus is read once to
-    count the benchmark's words and once to match.
+    null item_id marks words but is not listed.
 
-    A benchmark of more than ``MAX_BENCHMARK_BYTES`` is refused, as every task
-    holds its windows; apply the parts of such a benchmark one after another.
+    A task holds ``PART_WINDOWS`` windows at a time.  A larger benchmark comes in
+    parts, and each group of texts is matched with one after another.  For each part the corpus is
+    read once to count the part's words; one more reading matches all parts.
     """
-    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {total} bytes of text; at most {MAX_BENCHMARK_BYTES} fit into a task")
-    windows = _item_windows(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").toArrow(), window)
-    vocabulary = np.unique(windows["words"])
-    index = docs.sparkSession.sparkContext.broadcast(
-        _filed(windows, vocabulary, _corpus_counts(docs, vocabulary) if len(vocabulary) else {}))
+    context = docs.sparkSession.sparkContext
+    parts = []
+    for windows in _window_parts(benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator(), window):
+        vocabulary = np.unique(windows["words"])
+        parts.append(context.broadcast(_filed(windows, vocabulary, _corpus_counts(docs, vocabulary))))
+    least_bytes = GROUP_BYTES if len(parts) > 1 else 0
 
     @F.arrow_udf(MATCH_TYPE)
     def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.concat_arrays([_matches(texts, index.value) for texts in w.chunks(batch)]
-                                   or [pa.array([], MATCH_ARROW)])
+        for group in _grouped(batches, least_bytes):
+            yield from _matches(group, parts)
 
     return matches(docs["text"])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyroute.llm import jaccard_groups, words
+from skyroute.llm import decontamination, jaccard_groups, words
 from skyroute.llm.byte_shards import byte_shards
 from skyroute.llm.decontamination import benchmark_matches
 from skyroute.llm.groups import connected_components
@@ -128,7 +128,9 @@ def test_near_vectors_equal_all_pairs(spark):
         k: (0, k) for k in range(len(rows), len(rows) + len(odd))}
 
 
-def test_benchmark_matches_equal_a_search(spark, texts):
+@pytest.mark.parametrize("part_windows", [decontamination.PART_WINDOWS, 40])
+def test_benchmark_matches_equal_a_search(spark, texts, monkeypatch, part_windows):
+    monkeypatch.setattr(decontamination, "PART_WINDOWS", part_windows)
     rng = random.Random(2)
     items = [(k, " ".join(t.split()[3:3 + rng.randint(4, 40)])) for k, t in enumerate(texts[:8])]
     items += [(50, None), (51, ""), (None, texts[9]), (52, "A"), (0, texts[10])]
