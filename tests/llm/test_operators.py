@@ -215,12 +215,23 @@ def test_license_notices(spark):
     before, after = sentence(rng, 30), sentence(rng, 3000)
     cases = {1: (f"{before}. Licensed under the apache license, version 2.0. {after}", ["Apache-2.0"]), 2: (after, []),
              3: ("Released under the MIT License.", ["MIT"]), 4: (None, []), 5: ("", []), 6: ("Released under the", []),
-             7: (f"{after} This work is licensed under the GNU General Public License, version 2", ["GPL-3.0"])}
+             7: (f"{after} This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"])}
     docs = spark.createDataFrame([(k, t) for k, (t, _) in cases.items()], DOCS)
     found = {k: [m.license for m in matches] for k, matches in docs.select("doc_id", license_notices(F.col("text"))).collect()}
     assert found == {k: names for k, (_, names) in cases.items()}
 
 
+def test_license_wordings_and_variants(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+           "Free Software Foundation, either version {} of the License, or any later version.")
+    cases = [(gnu.format(kind, version), [name]) for kind, version, name in (
+        ("General", 2, "GPL-2.0"), ("General", 3, "GPL-3.0"), ("Lesser General", 2.1, "LGPL-2.1"),
+        ("Lesser General", 3, "LGPL-3.0"), ("Affero General", 3, "AGPL-3.0"))]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], DOCS)
+    found = {k: [m.license for m in matches] for k, matches in docs.select("doc_id", license_notices(F.col("text"))).collect()}
+    assert found == {k: names for k, (_, names) in enumerate(cases)}
+
+
 def test_repeated_passages(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     rows = repeated_passages(docs).collect()
