@@ -18,6 +18,13 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_BSD_START = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+              "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+              "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+              "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+              "other materials provided with the distribution.")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "{promote products derived from this software} without specific prior written permission.")
 _MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction")
 
@@ -34,6 +41,27 @@ NOTICES = [
     ("Apache-2.0", "{Apache License Version 2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
                    "REPRODUCTION, AND DISTRIBUTION"),
     ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("BSD-2-Clause", _BSD_START),
+    ("BSD-3-Clause", f"{_BSD_START} 3. {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_START} 3. All {{advertising materials mentioning features}} or use of this software must display "
+                     f"the following acknowledgement: This product includes software developed by the organization. 4. {_BSD_NAMES}"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, {provided that the above copyright notice} and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "{Mozilla Public License Version 2.0} 1. Definitions 1.1. \"Contributor\" means each individual or legal entity "
+                "that creates, contributes to the creation of, or owns Covered Software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
+                "(defined below) upon the creator and subsequent owner(s)"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software. Permission is granted to anyone to use this software "
+             "for any purpose, including commercial applications, and to alter it and redistribute it freely"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any {person or organization} obtaining a copy of the software "
+                "and accompanying documentation covered by this license"),
 ]
 for _id, _, _kind, _version, _date in GNU:
     _name = f"GNU {_kind} Public License"
@@ -51,7 +79,23 @@ for _code, _name in CREATIVE_COMMONS.items():
                             f"conditions of this {{Creative Commons {_name} 4.0}} International Public License"),
     ]
 
-_NAMES: dict[str, list[str]] = {}
+_NAMES = {
+    "MIT": ["MIT License", "MIT Licence", "Expat License"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache License v2.0", "Apache License, Version 2",
+                   "Apache 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache Software License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "Revised BSD License"],
+    "BSD-4-Clause": ["BSD 4-Clause License", "4-Clause BSD License"],
+    "ISC": ["ISC License", "ISC Licence"], "0BSD": ["0BSD License", "Zero-Clause BSD License"],
+    "MPL-1.1": ["Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0",
+                "Mozilla Public License v2.0", "MPL 2.0", "MPL-2.0 License"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "EPL 2.0"],
+    "Unlicense": ["Unlicense", "Unlicense License"], "Zlib": ["zlib License"],
+    "BSL-1.0": ["Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "CC0 License", "Creative Commons Zero", "Creative Commons CC0 1.0 Universal"],
+}
 for _id, _short, _kind, _version, _ in GNU:
     _long = f"GNU {_kind} Public License"
     _NAMES[_id] = [name for v in sorted({_version, _id.rsplit("-", 1)[1]}) for name in (

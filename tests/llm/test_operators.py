@@ -227,6 +227,11 @@ def test_license_wordings_and_variants(spark):
     cases = [(gnu.format(kind, version), [name]) for kind, version, name in (
         ("General", 2, "GPL-2.0"), ("General", 3, "GPL-3.0"), ("Lesser General", 2.1, "LGPL-2.1"),
         ("Lesser General", 3, "LGPL-3.0"), ("Affero General", 3, "AGPL-3.0"))]
+    cases += [(f"It is licensed under {name}.", [license_]) for name, license_ in (
+        ("the MIT License", "MIT"), ("CC BY 4.0", "CC-BY-4.0"), ("CC BY-SA 3.0", "CC-BY-SA-3.0"), ("the ISC license", "ISC"),
+        ("the BSD 3-Clause License", "BSD-3-Clause"), ("the Mozilla Public License 2.0", "MPL-2.0"), ("CC0", "CC0-1.0"),
+        ("the Unlicense", "Unlicense"), ("the GNU Lesser General Public License, version 2.1", "LGPL-2.1"))]
+    cases += [("Released under the MIT License. " * 3, ["MIT"] * 3), ("They study under MIT professors.", [])]
     docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], DOCS)
     found = {k: [m.license for m in matches] for k, matches in docs.select("doc_id", license_notices(F.col("text"))).collect()}
     assert found == {k: names for k, (_, names) in enumerate(cases)}
