@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyroute.llm.byte_shards import byte_shards
 from skyroute.llm.decontamination import benchmark_matches
+from skyroute.llm.exact_copies import exact_copies
 from skyroute.llm.jaccard_groups import similar_documents
 from skyroute.llm.language_id import fit_languages, predicted_language
 from skyroute.llm.lattice_dedup import near_vectors
@@ -125,3 +126,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), model).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.ambiguous")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays for each document's text, and how many share that text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
