@@ -20,6 +20,7 @@ from skyroute.llm.language_id import fit_languages, predicted_language
 from skyroute.llm.lattice_dedup import near_vectors
 from skyroute.llm.license_scan import license_notices
 from skyroute.llm.passage_dedup import repeated_passages
+from skyroute.llm.source_divergence import source_divergence
 from skyroute.llm.source_mix import document_copies, source_targets
 from skyroute.llm.shared import stored
 from skyroute.llm.token_counts import token_count
@@ -132,3 +133,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document that stays for each document's text, and how many share that text."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence(_table(spark, data_dir, "documents"))

@@ -43,13 +43,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64) * STEP) | np.uint64(1)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a text column with about ``CHUNK_BYTES`` of text each, at least one row."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Slices of a text column with about ``size`` bytes of text each, at least one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(ends):
         done = ends[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, side="right")))
+        stop = max(row + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield texts.slice(row, stop - row)
         row = stop
 
@@ -91,6 +91,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     return mixed(sums * np.multiply.accumulate(inverse)[starts]), bounds
 
 
+def word_strings(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Every word in order, A-Z lower-cased, and the text that each comes from."""
+    inside = np.append(word_bytes[data], False)
+    begins = inside.copy()
+    begins[1:] = inside[1:] & ~inside[:-1]
+    begins[offsets[:-1]] = inside[offsets[:-1]]  # words don't run on from one text into the next
+    starts = np.flatnonzero(begins)
+    kept = np.flatnonzero(inside)
+    ends = np.append(np.searchsorted(kept, starts), len(kept)).astype(np.int64)
+    found = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(FOLDED[data[kept]]))
+    return found, np.searchsorted(offsets, starts, side="right") - 1
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive words, whatever text they are in."""
     count = max(0, len(words) - size + 1)
