@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyroute.llm.byte_shards import byte_shards
+from skyroute.llm.collocations import collocations
 from skyroute.llm.decontamination import benchmark_matches
 from skyroute.llm.exact_copies import exact_copies
 from skyroute.llm.jaccard_groups import similar_documents
@@ -138,3 +139,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
     return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most exclusively."""
+    return collocations(_table(spark, data_dir, "documents"))
