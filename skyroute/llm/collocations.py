@@ -38,6 +38,8 @@ LINE_END = pa.scalar("\n", pa.large_string()), pa.scalar("", pa.large_string())
 SET_BITS = 1 << 27
 # Hashes that a task counts together.
 GROUP_HASHES = 1 << 23
+# Phrases that a task remembers having sent.
+SENT = np.uint64(1 << 21)
 # Bytes of candidates in one trie; its arrays take up to about 8 times as much.
 TRIE_BYTES = 8 << 20
 
@@ -132,7 +134,7 @@ def _slices(line: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Array:
 def _candidates(docs: DataFrame, pairs: Broadcast, triples: Broadcast) -> DataFrame:
     """The frequent pairs and triples of words, and the words in them: lang, phrase."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
+        sent = np.zeros(SENT, np.uint64)  # hashes of phrases already sent, each in a fixed place; later ones displace earlier ones
         for batch in batches:
             for line, starts, text, langs in _joined_texts(batch):
                 hashes = _phrase_hashes(line, starts, text, langs)
@@ -141,36 +143,30 @@ def _candidates(docs: DataFrame, pairs: Broadcast, triples: Broadcast) -> DataFr
                 triple[~_in_set(triple, triples.value)] = 0
                 word = np.where((pair != 0) | np.append(False, pair[:-1] != 0), hashes[0], 0)
                 ends = np.append(starts[1:], len(line) + np.zeros(3, np.int64)) - 1
-                fresh = []
                 for extra, found in enumerate((word, pair, triple)):
-                    values, at = np.unique(found, return_index=True)
-                    new = (values != 0) & ~np.isin(values, seen)
-                    fresh.append(values[new])
-                    at = at[new]
+                    at = np.flatnonzero((found != 0) & (sent[found % SENT] != found))
+                    at = at[np.unique(found[at], return_index=True)[1]]
+                    sent[found[at] % SENT] = found[at]
                     yield pa.RecordBatch.from_arrays(
                         [langs.take(pa.array(text[at])), _slices(line, starts[at], ends[at + extra])], ["lang", "phrase"])
-                seen = np.concatenate([seen, *fresh])
-                if len(seen) > GROUP_HASHES:
-                    seen = np.zeros(0, np.uint64)
 
     return docs.mapInArrow(find, "lang string, phrase string").distinct()
 
 
-def double_array(keys: list[bytes]) -> dict[str, np.ndarray]:
-    """A trie of ``keys`` (sorted, distinct): base and parent of each slot, and the key that ends there or -1.
+def double_array(keys: pa.Array) -> dict[str, np.ndarray]:
+    """A trie of ``keys`` (in byte order, distinct): base and parent of each slot, and the key that ends there or -1.
 
     The root has slot 0.  States with many followers are placed first, at random bases,
     until all their slots are free.
     """
     rng = np.random.default_rng(0)
-    data = np.frombuffer(b"".join(keys), np.uint8)
-    lengths = np.array([len(k) for k in keys], np.int64)
-    offsets = np.cumsum(lengths) - lengths
-    state = np.zeros(len(keys), np.int64)
-    key = np.arange(len(keys))
+    data, offsets = w.text_bytes(keys)
+    lengths = np.diff(offsets)
+    state = np.zeros(len(keys), np.int32)
+    key = np.arange(len(keys), dtype=np.int32)
     parents, symbols, ending, count, depth = [], [], [(state[lengths == 0], key[lengths == 0])], 1, 0
     while len(key := key[lengths[key] > depth]):
-        symbol, parent = data[offsets[key] + depth].astype(np.int64), state[key]
+        symbol, parent = data[offsets[key] + depth], state[key]
         new = np.append(True, (symbol[1:] != symbol[:-1]) | (parent[1:] != parent[:-1]))
         state[key] = count + np.cumsum(new) - 1
         parents.append(parent[new])
@@ -179,21 +175,21 @@ def double_array(keys: list[bytes]) -> dict[str, np.ndarray]:
         depth += 1
         done = key[lengths[key] == depth]
         ending.append((state[done], done))
-    parent, symbol = (np.concatenate([np.zeros(1, np.int64), *x]) for x in (parents, symbols))
+    parent, symbol = (np.concatenate([np.zeros(1, np.int32), *x]).astype(np.int32) for x in (parents, symbols))
 
     size = count * 4 // 3 + 1024
-    base, slot = np.zeros(count, np.int64), np.zeros(count, np.int64)
+    base, slot = np.zeros(count, np.int32), np.zeros(count, np.int32)
     free = np.ones(size, bool)
     free[0] = False
-    children = np.arange(1, count)
+    children = np.arange(1, count, dtype=np.int32)
     fan_out = np.bincount(parent[1:], minlength=count)
     for least in (64, 16, 4, 2, 1):
         left = children[(fan_out[parent[1:]] >= least) & (slot[1:] == 0)]
         while len(left):
             states = np.unique(parent[left])
-            base[states] = rng.integers(1, size - 256, len(states))
+            base[states] = rng.integers(1, size - 256, len(states), np.int32)
             wanted = base[parent[left]] + symbol[left]
-            owner = np.full(size, -1)
+            owner = np.full(size, -1, np.int32)
             owner[wanted] = parent[left]  # the last one to ask
             refused = np.zeros(count, bool)
             refused[parent[left][~free[wanted] | (owner[wanted] != parent[left])]] = True
@@ -201,7 +197,7 @@ def double_array(keys: list[bytes]) -> dict[str, np.ndarray]:
             slot[left[placed]] = wanted[placed]
             free[wanted[placed]] = False
             left = left[~placed]
-    trie = {"base": np.zeros(size, np.int32), "parent": np.full(size, -1, np.int32), "key": np.full(size, -1, np.int32)}
+    trie = {"base": np.zeros(size, np.int32)} | {name: np.full(size, -1, np.int32) for name in ("parent", "key")}
     trie["base"][slot] = base
     trie["parent"][slot[1:]] = slot[parent[1:]]
     states, ended = (np.concatenate(x) for x in zip(*ending))
@@ -215,12 +211,8 @@ def _moved(trie: dict[str, np.ndarray], state: np.ndarray, symbol: np.ndarray) -
 
 
 def _trie_counts(docs: DataFrame, phrases: pa.Table) -> DataFrame:
-    """How often each phrase (lang, phrase) of one trie occurs, summed over all tasks."""
-    keys = [f"{lang}\n{phrase}".encode() for lang, phrase in zip(phrases["lang"].to_pylist(), phrases["phrase"].to_pylist())]
-    order = sorted(range(len(keys)), key=keys.__getitem__)
-    trie = double_array([keys[k] for k in order])
-    trie["key"] = np.append(np.array(order, np.int32), -1).astype(np.int32)[trie["key"]]
-    shared, size = docs.sparkSession.sparkContext.broadcast(trie), len(keys)
+    """How often each phrase (lang, phrase) of one trie occurs, summed over all tasks; ``phrases`` is in order of its keys."""
+    shared, size = docs.sparkSession.sparkContext.broadcast(double_array(phrases["key"].combine_chunks())), len(phrases)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals = shared.value, np.zeros(size, np.int64)
@@ -248,7 +240,7 @@ def _trie_counts(docs: DataFrame, phrases: pa.Table) -> DataFrame:
 
     sums = docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     shared.destroy()
-    return docs.sparkSession.createDataFrame(phrases.take(sums["place"]).append_column("n", sums["n"]))
+    return docs.sparkSession.createDataFrame(phrases.drop_columns("key").take(sums["place"]).append_column("n", sums["n"]))
 
 
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
@@ -259,11 +251,13 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     context = docs.sparkSession.sparkContext
     pairs = context.broadcast(_frequent_hashes(docs, lambda hashes: hashes[1], min_count))
     triples = context.broadcast(_frequent_hashes(docs, lambda hashes: _triples(hashes, pairs.value), min_count))
-    candidates = stored(_candidates(docs, pairs, triples), "phrase-candidates")
-    size = candidates.agg(F.sum(F.octet_length("lang") + F.octet_length("phrase") + 1)).first()[0] or 0
+    candidates = stored(_candidates(docs, pairs, triples).withColumn("key", F.concat_ws("\n", "lang", "phrase")),
+                        "phrase-candidates")
+    size = candidates.agg(F.sum(F.octet_length("key"))).first()[0] or 0
     tries = size // TRIE_BYTES + 1
     of_trie = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    counts = [stored(_trie_counts(docs, candidates.where(of_trie == k).toArrow()), "phrase-counts") for k in range(tries)]
+    counts = [stored(_trie_counts(docs, candidates.where(of_trie == k).sort("key").toArrow()), "phrase-counts")
+              for k in range(tries)]
     return reduce(DataFrame.union, counts)
 
 
