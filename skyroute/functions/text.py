@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A finite decimal number, with an exponent where Spark writes a double with
-# one; None, nan, inf and empty text are not numbers.
+# one; None, nan, inf and empty text are not numbers, nor is one too large for a double.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # How published text files write a missing value.
@@ -23,7 +23,8 @@ def _col(c: Column | str) -> Column:
 def decimal_value(c: Column | str) -> Column:
     """The number a text holds, as a double; null when it is not a finite decimal."""
     text = _col(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
+    number = text.cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def non_empty(c: Column | str) -> Column:
