@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyroute.operators import published as ops
-from skyroute.operators import search, service
+from skyroute.operators import choices, route_sketches, search, service
 from skyroute.session import run_folder
 from skyroute.sources.tables import read_table
 
@@ -85,6 +85,21 @@ def requested_pair_service(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _published(spark, data_dir))
 
 
+def unbeaten_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return choices.unbeaten_itineraries(_published(spark, data_dir))
+
+
+def nearest_alternates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return choices.nearest_alternates(_published(spark, data_dir))
+
+
+def routes_by_span(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """Summarise the table's run days in ``summaries`` (default: a fresh folder), then answer every span from there."""
+    summaries = summaries or run_folder(spark, "route_sketches")
+    route_sketches.record_route_sketches(_published(spark, data_dir), summaries)
+    return route_sketches.routes_by_span(spark, summaries)
+
+
 def service_history(spark: SparkSession, data_dir: str, history: str | None = None) -> DataFrame:
     """Record the published run days in the table ``history`` (default: a new one) and
     return the periods in which each airport pair was offered."""
