@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyroute.operators import registry
 from skyroute.operators import responses as ops
 from skyroute.operators.dimensions import first_city_per_code
 from skyroute.plans.ingest import current_segments, ingest_responses
@@ -69,6 +70,20 @@ def payload_archive(spark: SparkSession, data_dir: str, archive_dir: str | None
     return write_payload_archive(ops.distinct_payloads(_responses(spark, data_dir)), archive_dir)
 
 
+def reference_registry(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Build a registry from the harvested record lists, extend it by the landed responses and return it.
+
+    With a ``store`` that holds a registry, only responses that it lacks are counted.
+    """
+    if store is None:
+        store = run_folder(spark, "reference_registry")
+        kinds = ("airport", "city", "carrier", "aircraft")
+        registry.start_registry(registry.record_sightings(
+            {kind: read_table(spark, data_dir, f"{kind}_records") for kind in kinds}), store)
+    registry.extend_registry(_responses(spark, data_dir), store)
+    return registry.write_registry(spark, store)
+
+
 def response_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Ingest the landed responses into the segment store, then read the
     current segments back.  A second call on the same store re-reads only

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyroute.operators import dimensions, enrich, itineraries, segments, stats
+from skyroute.operators import dimensions, enrich, itineraries, segments, stats, timetable
 from skyroute.functions.text import stringify
 from skyroute.functions.times import leg_instant, utc_date
 from skyroute.operators.requests import scalar_parameter
@@ -57,6 +57,10 @@ def validate_segments(spark: SparkSession, data_dir: str,
     return segments.validate_segments(staged)
 
 
+def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timetable.flight_timetable(_segments(spark, data_dir))
+
+
 def drop_empty_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.drop_empty_origin(_segments(spark, data_dir))
 

@@ -34,7 +34,7 @@ def landing_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     return stream.withColumn("fetched_at", wall_clock_as_utc("fetched_at"))
 
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
+def stream_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -122,11 +122,11 @@ def run_stream_ingest(spark: SparkSession, source: str, store: str, checkpoint:
 def landed_responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-response table and count landings per day."""
     return run_landing_counts(spark, data_dir, run_folder(spark, "landing_counts"),
-                              _stream_folder(spark, "landing_counts"),
+                              stream_folder(spark, "landing_counts"),
                               "schedule_responses*.parquet")
 
 
 def response_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-response table into a fresh segment store."""
     return run_stream_ingest(spark, data_dir, run_folder(spark, "stream_store"),
-                             _stream_folder(spark, "stream_ingest"), "schedule_responses*.parquet")
+                             stream_folder(spark, "stream_ingest"), "schedule_responses*.parquet")
