@@ -297,3 +297,40 @@ SELECT origin_iata, destination_iata, min(run_date) AS first_run, max(run_date)
        max(run_date) = (SELECT max(run_date) FROM rows_of_day) AS is_open
 FROM numbered GROUP BY origin_iata, destination_iata, period
 """
+
+UNBEATEN_ITINERARIES_SQL = f"""
+WITH rows AS (
+  SELECT origin_country, destination_country, origin_iata, destination_iata, flights,
+         TRY_CAST(num_stops AS INTEGER) AS num_legs, {_published_instant_sql('departure_dt')} AS departure_utc,
+         {_published_instant_sql('arrival_dt')} AS arrival_utc
+  FROM published_routes),
+choices AS (SELECT * FROM rows WHERE num_legs IS NOT NULL AND arrival_utc >= departure_utc)
+SELECT * FROM choices c WHERE NOT EXISTS (
+  SELECT 1 FROM choices o
+  WHERE o.origin_country = c.origin_country AND o.destination_country = c.destination_country
+    AND o.departure_utc >= c.departure_utc AND o.arrival_utc <= c.arrival_utc AND o.num_legs <= c.num_legs
+    AND (o.departure_utc > c.departure_utc OR o.arrival_utc < c.arrival_utc OR o.num_legs < c.num_legs))
+"""
+
+NEAREST_ALTERNATES_SQL = f"""
+WITH rows AS (
+  SELECT origin_iata, destination_iata, {_decimal_sql('destination_latitude')} AS lat,
+         {_decimal_sql('destination_longitude')} AS lon
+  FROM published_routes
+  WHERE origin_iata NOT IN ('', 'None') AND destination_iata NOT IN ('', 'None') AND origin_iata <> destination_iata),
+places AS (
+  SELECT destination_iata, lat, lon FROM rows WHERE abs(lat) <= 90 AND abs(lon) <= 180
+  GROUP BY destination_iata, lat, lon
+  QUALIFY row_number() OVER (PARTITION BY destination_iata ORDER BY count(*) DESC, lat, lon) = 1),
+pairs AS (SELECT DISTINCT origin_iata, destination_iata FROM rows),
+placed AS (SELECT * FROM pairs JOIN places USING (destination_iata)),
+apart AS (
+  SELECT a.origin_iata, a.destination_iata, b.destination_iata AS alternate_iata,
+         2 * 6371 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM placed a JOIN placed b ON a.origin_iata = b.origin_iata AND a.destination_iata <> b.destination_iata
+  QUALIFY row_number() OVER (PARTITION BY a.origin_iata, a.destination_iata
+                             ORDER BY distance_km, alternate_iata) = 1)
+SELECT origin_iata, destination_iata, alternate_iata, distance_km
+FROM pairs LEFT JOIN apart USING (origin_iata, destination_iata)
+"""

@@ -466,6 +466,21 @@ def _instant_sql(column: str) -> str:
     )
 
 
+FLIGHT_TIMETABLE_SQL = f"""
+WITH legs AS (
+  SELECT DISTINCT flight_id, origin, destination, substr(departure_time, 12, 5) AS departure_local,
+         substr(arrival_time, 12, 5) AS arrival_local, CAST(substr(departure_time, 1, 10) AS DATE) AS day,
+         CAST(substr(arrival_time, 1, 10) AS DATE) AS arrival_date
+  FROM flight_segments
+  WHERE {_VALID_SEGMENT} AND {_instant_sql('departure_time')} IS NOT NULL AND {_instant_sql('arrival_time')} IS NOT NULL)
+SELECT flight_id, origin, destination, departure_local, arrival_local,
+       CAST(arrival_date - day AS INTEGER) AS arrival_day,
+       list_sort(list(DISTINCT CAST(isodow(day) AS INTEGER))) AS weekdays,
+       CAST(count(*) AS INTEGER) AS departures, min(day) AS first_date, max(day) AS last_date
+FROM legs GROUP BY ALL
+"""
+
+
 def _offset_sql(column: str) -> str:
     instant = _instant_sql(column)
     return (
