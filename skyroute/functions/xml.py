@@ -92,12 +92,16 @@ def _element_batch(out: dict[str, list]) -> pa.RecordBatch:
 
 def _element_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out: dict[str, list] = collections.defaultdict(list)
+    parsed = set()
     for batch in batches:
-        for response_id, body in zip(batch.column("response_id"), batch.column("body")):
+        for response_id, body in zip(batch.column("response_id").to_pylist(), batch.column("body")):
+            if response_id is not None and response_id in parsed:
+                continue
+            parsed.add(response_id)
             rows = _document_rows(body.as_py())
             if rows is None:
                 continue
-            out["response_id"].extend([response_id.as_py()] * len(rows["pos"]))
+            out["response_id"].extend([response_id] * len(rows["pos"]))
             for key, values in rows.items():
                 out[key].extend(values)
             if len(out["pos"]) >= ROWS_AT_ONCE:
@@ -111,8 +115,9 @@ def xml_elements(responses: DataFrame) -> DataFrame:
     """One row per element of every well-formed ``body``; malformed bodies give none.
 
     ``responses`` needs ``response_id`` and ``body``.  Each document is parsed
-    by the task that holds it, so parallelism follows the number of documents.
-    Rows are sent on in batches of bounded size.
+    where it is read, so no body is shuffled.  Rows equal in ``response_id`` are copies: a task
+    parses one of them, and copies in several tasks give equal rows, which users of the rows
+    drop by response and position.  Rows are sent on in batches of bounded size.
     """
     return responses.select("response_id", "body").mapInArrow(_element_batches, ELEMENT_SCHEMA)
 

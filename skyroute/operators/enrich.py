@@ -59,18 +59,16 @@ def _code_multiplicity(dim: DataFrame, name: str) -> DataFrame:
     return dim.groupBy("code").agg(F.count(F.lit(1)).alias(name))
 
 
-def join_loss_audit(valid: DataFrame, airport_records: DataFrame, city_records: DataFrame,
-                    carrier_records: DataFrame) -> DataFrame:
-    """Rows entering and leaving each enrichment join, and the overall change.
+def join_row_counts(segments: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+    """One row: segments (n0), and rows after the origin (n1), destination (n2) and carrier join (n3).
 
     Instead of running the joins, each segment looks up how many rows its
     codes match in each dimension; the rows after a stage are the sums of the
     products of those multiplicities.  One pass over the segments, no copies.
     """
-    airports = _code_multiplicity(airport_dimension(airport_records, city_records), "k")
-    carriers = _code_multiplicity(distinct_carrier_rows(carrier_records), "k")
+    airports, carriers = _code_multiplicity(airports, "k"), _code_multiplicity(carriers, "k")
     looked_up = (
-        valid.select("origin", "destination", "airline_code")
+        segments.select("origin", "destination", "airline_code")
         .join(airports.select(F.col("code").alias("origin"), F.col("k").alias("k_origin")),
               "origin", "left")
         .join(airports.select(F.col("code").alias("destination"),
@@ -83,12 +81,19 @@ def join_loss_audit(valid: DataFrame, airport_records: DataFrame, city_records:
             F.coalesce("k_carrier", F.lit(0)).alias("c"),
         )
     )
-    totals = looked_up.agg(
+    return looked_up.agg(
         F.count(F.lit(1)).alias("n0"),
         F.sum("o").alias("n1"),
         F.sum(F.col("o") * F.col("d")).alias("n2"),
         F.sum(F.col("o") * F.col("d") * F.col("c")).alias("n3"),
     )
+
+
+def join_loss_audit(valid: DataFrame, airport_records: DataFrame, city_records: DataFrame,
+                    carrier_records: DataFrame) -> DataFrame:
+    """Rows entering and leaving each enrichment join, and the overall change."""
+    totals = join_row_counts(valid, airport_dimension(airport_records, city_records),
+                             distinct_carrier_rows(carrier_records))
     stages = F.array(
         F.struct(F.lit(1).alias("step"), F.lit("origin").alias("stage"),
                  F.col("n0").alias("rows_before"), F.col("n1").alias("rows_after")),

@@ -1,8 +1,8 @@
 """Landed schedule responses: file keys, well-formedness, and flattening.
 
 Flattening works on element rows (see :mod:`skyroute.functions.xml`).
-Repeated landings are dropped before parsing, element rows are shuffled
-once, by response, and one window pass in
+Documents are parsed where they are read; element rows are shuffled
+once, by response, which also drops repeated landings, and one window pass in
 document order carries the state a sequential walk keeps in variables: the
 current solution, the latest flight and the latest leg.  The window's grain
 is one document, which a single task already holds whole as its body text,
@@ -94,28 +94,16 @@ def distinct_payloads(responses: DataFrame) -> DataFrame:
         "response_id", "flight_type", "query_type", "batch_num", "fetched_at", "body")
 
 
-def distinct_documents(responses: DataFrame) -> DataFrame:
-    """One (response_id, body) per landed response.
-
-    Rows equal in response_id are copies, so one copy is kept.  Copies are
-    dropped map-side before the shuffle, so a response landed many times
-    still sends at most one copy per task; the shuffle also spreads the
-    documents over all tasks for parsing.
-    """
-    return responses.select("response_id", "body").dropDuplicates(["response_id"])
-
-
 def element_rows(responses: DataFrame) -> DataFrame:
     """Element rows of every distinct well-formed response."""
-    return xml_elements(distinct_documents(responses)).select(
-        "response_id", "pos", "depth", "tag", "attrs")
+    return xml_elements(responses).select("response_id", "pos", "depth", "tag", "attrs").dropDuplicates(["response_id", "pos"])
 
 
 def dimension_elements(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Carrier, city, airport and aircraft elements at any depth, known
     attributes only, in document order."""
     if elements is None:
-        elements = xml_elements(distinct_documents(responses))
+        elements = xml_elements(responses)
     elements = elements.filter(F.col("tag").isin(list(DIMENSION_ATTRIBUTES)))
     attr = F.col("attrs")
 
@@ -132,7 +120,7 @@ def dimension_elements(responses: DataFrame, elements: DataFrame | None = None)
         known(["airport"], "latitude").alias("latitude"),
         known(["airport"], "longitude").alias("longitude"),
         known(["aircraft"], "width").alias("width"),
-    )
+    ).dropDuplicates(["response_id", "pos"])
 
 
 def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataFrame:
@@ -146,7 +134,7 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
     """
     attr = F.col("attrs")
     if elements is None:
-        elements = xml_elements(distinct_documents(responses))
+        elements = xml_elements(responses)
     # The root row is kept too: a document has one exactly when it parsed.
     walk = elements.filter(F.col("tag").isin(WALK_TAGS) | (F.col("depth") == 0)).select(
         "response_id", "pos", "end_pos", "depth", "tag",
@@ -155,7 +143,8 @@ def walk_state(responses: DataFrame, elements: DataFrame | None = None) -> DataF
         attr["departure"].alias("departure"), attr["arrival"].alias("arrival"),
         attr["name"].alias("aircraft"), attr["width"].alias("width"),
     )
-    walk = walk.repartition("response_id")
+    # Copies of a response landed in different tasks; the sort for this also serves the windows.
+    walk = walk.repartition("response_id").dropDuplicates(["response_id", "pos"])
     document = Window.partitionBy("response_id")
     w = document.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tag = F.col("tag")
@@ -226,11 +215,20 @@ def xml_segments(responses: DataFrame) -> DataFrame:
 def number_solutions(responses: DataFrame) -> DataFrame:
     """Each solution after the first itineraryFullDetail with the leg and
     aircraft elements inside it (at any depth)."""
-    state = walk_state(responses).filter(F.col("inside_solution"))
-    return state.groupBy("response_id", "solution_id").agg(
-        F.count_if(F.col("tag") == "leg").cast("int").alias("leg_count"),
-        F.count_if(F.col("tag") == "aircraft").cast("int").alias("aircraft_count"),
-    )
+    state = walk_state(responses).filter(F.col("solution_id").isNotNull())
+    # Running counts at both ends of a solution differ by what is inside, whatever it is nested in.
+    none = F.lit(None).cast("long")
+    itself = F.struct(F.col("pos").alias("at"), (F.col("tag") == "leg").cast("int").alias("leg"),
+                      (F.col("tag") == "aircraft").cast("int").alias("aircraft"), none.alias("solution"), F.lit(0).alias("sign"))
+    ends = [F.struct(at.alias("at"), F.lit(0).alias("leg"), F.lit(0).alias("aircraft"), F.col("solution_id").alias("solution"),
+                     F.lit(sign).alias("sign")) for at, sign in ((F.col("pos"), -1), (F.col("end_pos"), 1))]
+    events = state.select("response_id", F.explode(
+        F.when(F.col("tag") == "solution", F.array(*ends)).otherwise(F.array(itself))).alias("e")).select("response_id", "e.*")
+    so_far = Window.partitionBy("response_id").orderBy("at")  # rows at one position count together
+    counted = events.select("response_id", "solution", *[
+        (F.col("sign") * F.sum(c).over(so_far)).alias(c) for c in ("leg", "aircraft")]).filter("solution is not null")
+    return counted.groupBy("response_id", F.col("solution").alias("solution_id")).agg(
+        F.sum("leg").cast("int").alias("leg_count"), F.sum("aircraft").cast("int").alias("aircraft_count"))
 
 
 def carry_forward(responses: DataFrame) -> DataFrame:

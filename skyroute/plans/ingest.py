@@ -33,7 +33,6 @@ from pyspark.sql.types import (
 from skyroute.functions.xml import xml_elements
 from skyroute.operators.responses import (
     SEGMENT_OUTPUT,
-    distinct_documents,
     ingest_candidates,
     latest_landings,
 )
@@ -89,7 +88,7 @@ def ingest_responses(responses: DataFrame, root: str) -> dict[str, int]:
     pending = responses.join(done, "response_id", "left_anti")
     meta = pending.select("response_id", "file_name", "fetched_at").dropDuplicates(
         ["response_id"]).persist()
-    elements = xml_elements(distinct_documents(pending)).persist()
+    elements = xml_elements(pending).persist()
     candidates = None
     try:
         taken = meta.count()
