@@ -25,11 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_response_files(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
     """Saved response files, one row each, in the columns of ``schedule_responses``.
 
-    Bodies are read whole as UTF-8.  ``response_id`` is a hash of the file's name.
+    Bodies are read whole as UTF-8.  ``response_id`` is a hash of the file's name.  A
+    ``stream`` gives files as they arrive; its rows can be parsed by ``xml_elements`` as well.
     """
-    return spark.read.text(folder, wholetext=True).select(
+    reader = spark.readStream if stream else spark.read
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_name").alias("response_id"), F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("fetched_at"), F.col("value").alias("body"))
