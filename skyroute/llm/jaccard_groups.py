@@ -120,12 +120,13 @@ def _bitmaps_allow(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array)
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
-        for texts in w.chunks(batch.column(1)):
+        for texts in w.chunks(batch.column("text")):
             hashes, bounds = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(texts)), pa.array(np.diff(bounds)), pa.array(_digests(hashes, bounds)),
+                [batch.column("doc_id").slice(row, len(texts)), batch.column("row").slice(row, len(texts)),
+                 pa.array(np.diff(bounds)), pa.array(_digests(hashes, bounds)),
                  pa.array(parity_bitmaps(hashes, bounds), pa.binary())],
-                ["doc_id", "n_shingles", "digest", "parity"])
+                ["doc_id", "row", "n_shingles", "digest", "parity"])
             row += len(texts)
 
 
@@ -299,15 +300,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``component_id``, the smallest doc_id reachable by links, itself included.
     A null text, or one without words, has an empty set and links with nothing.
     Equal sets are linked by their digest and compared with others once.
+    A doc_id may be null or repeated, as rows are told apart by their place: ``docs`` is read several times and must
+    give its rows in the same order, as stored tables do.  A group without any doc_id has a null component_id.
 
     Sets of more than ``SMALLEST_BAND`` elements share a signature unless their
     elements crowd into under a third of as many partitions, which
     has a chance of less than one in 10^20.
     """
-    described = stored(docs.select("doc_id", "text").mapInArrow(
-        _described, "doc_id long, n_shingles long, digest long, parity binary"), "shingle-sets")
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    described = stored(docs.mapInArrow(
+        _described, "doc_id long, row long, n_shingles long, digest long, parity binary"), "shingle-sets")
     sets = stored(described.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")), "different-sets")
+        F.min("row").alias("id"), F.min("doc_id").alias("first_doc_id"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")), "different-sets")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, total))
 
@@ -350,14 +354,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     candidates = stored(connected_components(possible).withColumnRenamed("component_id", "candidate_group"), "candidates")
 
     wanted = BloomLevel(candidates.select(F.col("id").alias("key")), candidates.count(), 0.01, 0)
-    elements = docs.where(wanted.passes(F.col("doc_id"))).select("doc_id", "text").mapInArrow(
+    elements = docs.where(wanted.passes(F.col("row"))).select("row", "text").mapInArrow(
         _packed_sets, "id long, elements binary")
     compared = in_block_pairs(candidates, "candidate_group", "id", BLOCK).join(elements, "id")
     links = (compared.select("batch", "pair", "side", "alone", "id", "elements").groupBy("batch")
              .applyInArrow(_verified_links, "a long, b long"))
     linked = connected_components(links)
-    groups = sets.select("id", "digest").join(linked, "id", "left").select(
-        "digest", F.coalesce("component_id", "id").alias("component_id"))
-    return described.drop("parity").join(groups, "digest", "left").select(
+    groups = stored(sets.select("id", "digest", "first_doc_id").join(linked, "id", "left").select(
+        "digest", "first_doc_id", F.coalesce("component_id", "id").alias("group")), "set-groups")
+    first = groups.groupBy("group").agg(F.min("first_doc_id").alias("component_id"))
+    return described.select("doc_id", "n_shingles", "digest").join(
+        groups.join(first, "group").select("digest", "component_id"), "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -124,7 +124,7 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from the two thirds that are not held out."""
     docs = _table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
     model = fit_languages(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), model).alias("p")).select(
         "doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.ambiguous")

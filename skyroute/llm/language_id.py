@@ -91,6 +91,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
                .groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow())
     names = counted["lang"].to_pylist()
     languages = sorted(set(names))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((0, FEATURES + 1), np.float32))
     counts = np.full((len(languages), FEATURES), 0.5)
     np.add.at(counts, ([languages.index(x) for x in names], counted["feature"].to_numpy()), counted["n"].to_numpy())
     shares = counts / counts.sum(axis=1, keepdims=True)

@@ -126,7 +126,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     Returns one row per row: id, ``n_links`` (other rows linked directly) and
     ``component_id`` (smallest id reachable by links).  A vector that is null,
     empty or zero, or holds null or non-finite numbers, links with nothing; so
-    do vectors of different lengths.  Equal vectors are compared once and
+    do vectors of different lengths.  A null id is left out of the smallest, and rows
+    with the same id are separate rows.  Equal vectors are compared once and
     counted as often as they occur.  All links of a component are counted, found through a
     cell or not; only a component that no cell holds together can be split.
     """
@@ -134,8 +135,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0), F.lit(False))
     keyed = vectors.select("id", "vector", F.xxhash64("vector").alias("k1"), F.xxhash64(F.lit(1), "vector").alias("k2"))
+    # Distinct vectors have numbers of their own, as an id may be null or repeated.
     distinct = stored(keyed.where(usable).groupBy("k1", "k2").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "vectors")
+        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("id", F.monotonically_increasing_id()), "vectors")
 
     cells = stored(distinct.select("id", "vector").mapInArrow(_cells, "id long, cell long").distinct(), "vector-cells")
     compared = in_block_pairs(cells, "cell", "id", BLOCK).join(distinct, "id")
@@ -146,9 +149,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     within = in_block_pairs(components, "component_id", "id", BLOCK).join(distinct, "id")
     counts = (within.select(columns).groupBy("batch").applyInArrow(_link_counts(threshold), "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")))
-    found = distinct.select("k1", "k2", "id", "copies").join(components, "id", "left").join(counts, "id", "left").select(
-        "k1", "k2", F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (keyed.select("id", F.when(usable, F.col("k1")).alias("k1"), "k2").join(found, ["k1", "k2"], "left")
+    found = distinct.select("k1", "k2", "id", "first_id", "copies").join(components, "id", "left").join(
+        counts, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    first = found.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    found = found.drop("component_id").join(first, "group").select(
+        "k1", "k2", "component_id", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return (keyed.select("id", usable.alias("usable"), F.when(usable, F.col("k1")).alias("k1"), "k2").join(found, ["k1", "k2"], "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "id").alias("component_id")))
+                    F.when(F.col("usable"), F.col("component_id")).otherwise(F.col("id")).alias("component_id")))

@@ -21,7 +21,11 @@ from skyroute.llm.shared import stored
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Filters are part of the query plan and so held by every task.
-MAX_FILTER_BYTES = 256 << 20
+MAX_FILTER_BYTES = 16 << 20
+# Bytes of a filter that a task puts together.
+BLOCK_BYTES = 1 << 16
+# A rule takes about 5 bytes of the first filter in a corpus of many million times as many keys.
+RULE_BYTES = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -37,21 +41,25 @@ def _bits(key: Column, level: int, size: int, hashes: int) -> list[Column]:
 
 
 class BloomLevel:
-    """One Bloom filter; seven bits per byte, so that each byte is an ASCII character."""
+    """One Bloom filter; seven bits per byte, so that each byte is an ASCII character.
+
+    More keys than fit into ``MAX_FILTER_BYTES`` at the wanted rate only raise the rate of false positives.
+    """
 
     def __init__(self, keys: DataFrame, count: int, false_positives: float, level: int):
         self.level = level
-        self.hashes = max(1, round(-math.log2(false_positives)))
-        self.size = max(64, math.ceil(count * self.hashes / math.log(2)))
-        if self.size / 7 > MAX_FILTER_BYTES:
-            raise ValueError(f"{count} listed keys need more than {MAX_FILTER_BYTES} bytes of filter; split the list")
+        wanted = max(1, round(-math.log2(false_positives)))
+        self.size = max(64, min(math.ceil(count * wanted / math.log(2)), 7 * MAX_FILTER_BYTES))
+        self.hashes = max(1, min(wanted, round(self.size / max(1, count) * math.log(2))))
         places = F.explode(F.array(*_bits(F.col("key"), level, self.size, self.hashes)))
-        filled = (keys.select(places.alias("bit")).groupBy(F.floor(F.col("bit") / 7).alias("byte"))
-                  .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("bit") % 7).cast("int"))).alias("value")))
-        data = bytearray(self.size // 7 + 1)
-        for row in filled.toLocalIterator():
-            data[row.byte] = row.value
-        self.data = bytes(data)
+        every = keys.sparkSession.range(self.size // 7 + 1).select(F.col("id").alias("byte"), F.lit(0).alias("value"))
+        filled = (keys.select(places.alias("bit")).select(
+            F.floor(F.col("bit") / 7).alias("byte"),
+            F.call_function("shiftleft", F.lit(1), (F.col("bit") % 7).cast("int")).alias("value"))
+            .union(every).groupBy("byte").agg(F.bit_or("value").alias("value"))
+            .groupBy(F.floor(F.col("byte") / BLOCK_BYTES).alias("block"))
+            .agg(F.expr("listagg(chr(value)) within group (order by byte)").alias("text")))
+        self.data = "".join(row.text for row in filled.sort("block").collect()).encode("ascii")
 
     def passes(self, key: Column) -> Column:
         def is_set(bit: Column) -> Column:
@@ -94,7 +102,8 @@ def judged_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     ``block``).  The longest fitting rule, in characters, decides; if none fits,
     rule is null and the verdict is ``default``.  A null URL, or one without
     ``://``, has an empty host and fits no rule.  Columns of ``pages`` named
-    host, path, rule or verdict are replaced.
+    host, path, rule or verdict are replaced.  A long list of rules is applied in
+    parts, each with its own filters and its own pass over the pages.
     """
     rules = rules.select(F.concat("host", "path").alias("key"), "action", F.size(F.split("host", r"\.")).alias("labels"),
                          F.length("path").alias("length")).distinct()
@@ -106,15 +115,22 @@ def judged_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         return split.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     keys = F.array(*[F.concat(F.substring_index("host", ".", -n), F.substring("path", 1, m)) for n, m in shapes])
 
-    universe = split.select(F.explode(keys).alias("key"))
+    universe = split.select(F.explode(keys).alias("key")).distinct()
     size = universe.agg(F.approx_count_distinct("key")).first()[0]
-    listed = cascade(rules.select("key"), universe.join(rules, "key", "left_anti"), size)
-    blocked = rules.where(F.col("action") == "block").select("key")
-    allowed = rules.select("key").join(blocked, "key", "left_anti")
-    blocking = cascade(blocked, allowed, rules.count())
-
-    fitting = F.filter(keys, lambda key: in_cascade(key, listed))
-    longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key"))))
-    return split.withColumn("rule", longest["key"]).withColumn(
-        "verdict", F.when(F.col("rule").isNull(), F.lit(default))
-        .otherwise(F.when(in_cascade(F.col("rule"), blocking), F.lit("block")).otherwise(F.lit("allow"))))
+    nothing = F.lit(None).cast("struct<length:int, key:string, verdict:string>")
+    split = split.withColumn("longest_fit", nothing)
+    parts = rules.count() * RULE_BYTES // MAX_FILTER_BYTES + 1
+    for part in range(parts):
+        some = rules.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part)
+        listed = cascade(some.select("key"), universe.join(some, "key", "left_anti"), size)
+        blocked = some.where(F.col("action") == "block").select("key")
+        blocking = cascade(blocked, some.select("key").join(blocked, "key", "left_anti"), some.count())
+        fitting = F.filter(keys, lambda key: in_cascade(key, listed))
+        longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key"))))
+        verdict = F.when(in_cascade(longest["key"], blocking), F.lit("block")).otherwise(F.lit("allow"))
+        found = F.when(longest.isNotNull(), F.struct(longest["length"].alias("length"), longest["key"].alias("key"),
+                                                     verdict.alias("verdict")))
+        split = split.withColumn("longest_fit", F.greatest("longest_fit", found))
+        if parts > 1:
+            split = stored(split, "judged-urls")
+    return split.withColumns({"rule": F.col("longest_fit.key"), "verdict": F.coalesce("longest_fit.verdict", F.lit(default))}).drop("longest_fit")
