@@ -40,8 +40,8 @@ SET_BITS = 1 << 27
 GROUP_HASHES = 1 << 23
 # Phrases that a task remembers having sent.
 SENT = np.uint64(1 << 21)
-# Bytes of candidates in one trie; its arrays take up to about 8 times as much.
-TRIE_BYTES = 8 << 20
+# Bytes of candidates in one trie; its arrays take up to about 10 times as much.
+TRIE_BYTES = 6 << 20
 
 
 def _joined_texts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
@@ -210,9 +210,9 @@ def _moved(trie: dict[str, np.ndarray], state: np.ndarray, symbol: np.ndarray) -
     return following, trie["parent"][following] == state
 
 
-def _trie_counts(docs: DataFrame, phrases: pa.Table) -> DataFrame:
-    """How often each phrase (lang, phrase) of one trie occurs, summed over all tasks; ``phrases`` is in order of its keys."""
-    shared, size = docs.sparkSession.sparkContext.broadcast(double_array(phrases["key"].combine_chunks())), len(phrases)
+def _trie_counts(docs: DataFrame, keys: pa.Array) -> DataFrame:
+    """How often each key of one trie occurs, by its place among them, summed over all tasks."""
+    shared, size = docs.sparkSession.sparkContext.broadcast(double_array(keys)), len(keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, totals = shared.value, np.zeros(size, np.int64)
@@ -238,9 +238,9 @@ def _trie_counts(docs: DataFrame, phrases: pa.Table) -> DataFrame:
         at = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[at])], ["place", "n"])
 
-    sums = docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = stored(docs.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")), "trie-counts")
     shared.destroy()
-    return docs.sparkSession.createDataFrame(phrases.drop_columns("key").take(sums["place"]).append_column("n", sums["n"]))
+    return counts
 
 
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
@@ -251,14 +251,18 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     context = docs.sparkSession.sparkContext
     pairs = context.broadcast(_frequent_hashes(docs, lambda hashes: hashes[1], min_count))
     triples = context.broadcast(_frequent_hashes(docs, lambda hashes: _triples(hashes, pairs.value), min_count))
-    candidates = stored(_candidates(docs, pairs, triples).withColumn("key", F.concat_ws("\n", "lang", "phrase")),
-                        "phrase-candidates")
-    size = candidates.agg(F.sum(F.octet_length("key"))).first()[0] or 0
-    tries = size // TRIE_BYTES + 1
-    of_trie = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
-    counts = [stored(_trie_counts(docs, candidates.where(of_trie == k).sort("key").toArrow()), "phrase-counts")
-              for k in range(tries)]
-    return reduce(DataFrame.union, counts)
+    found = stored(_candidates(docs, pairs, triples).withColumn("key", F.concat_ws("\n", "lang", "phrase")), "phrases")
+    pairs.destroy()
+    triples.destroy()
+    tries = (found.agg(F.sum(F.octet_length("key"))).first()[0] or 0) // TRIE_BYTES + 1
+    in_trie = Window.partitionBy("trie").orderBy("key")  # as many as fit into a trie
+    candidates = stored(found.withColumn("trie", F.pmod(F.xxhash64("key"), F.lit(tries)))
+                        .withColumn("place", F.row_number().over(in_trie).cast("long") - 1), "phrase-candidates")
+    counts = []
+    for trie in range(tries):
+        keys = candidates.where(F.col("trie") == trie).select("key", "place").sort("place").select("key").toArrow()
+        counts.append(_trie_counts(docs, keys["key"].combine_chunks()).withColumn("trie", F.lit(trie).cast("long")))
+    return candidates.join(reduce(DataFrame.union, counts), ["trie", "place"]).select("lang", "phrase", "n")
 
 
 def collocations(docs: DataFrame, min_count: int = 10, covered_percent: int = 50, top: int = 2000) -> DataFrame:
