@@ -82,7 +82,8 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 96) -> DataFrame:
     ``least_bytes``.  Bytes of a chunk that no earlier document holds are in parts
     of the document itself only, so removing all parts whose first_doc_id is another document
     keeps one copy of every chunk.  A run covers whole chunks, so up to some 50 bytes at either end
-    of a passage may be left out.  Null texts and texts shorter than a chunk have no runs.
+    of a passage may be left out.  Rows with the same doc_id count as one document and rows without
+    one have no runs; number the rows first where that matters.  Null texts and texts shorter than a chunk have no runs.
     """
     chunks = docs.select("doc_id", "text").mapInArrow(_chunk_rows, "doc_id long, start int, end int, digest long")
     copies = Window.partitionBy("digest")
