@@ -1,15 +1,18 @@
 """Near-duplicate embeddings by lattice hashing.
 
-Each table projects the unit vectors at random to eight dimensions and finds
-the nearest point of the E8 lattice.  A vector is filed under that point and the
-next nearest ones, so two vectors that lie close together share a cell of some
-table almost surely: at cosine 0.9 with the settings below in 99 of 100 cases, and more
-often above.  Cosines then decide, in double precision.
+Each table projects the unit vectors at random to a few groups of eight dimensions and
+finds the nearest point of the E8 lattice in each.  A vector is filed under the cell that
+these points name together and under its nearest neighbours.  The number of points and the
+size of cells follow from the number of vectors: a vector shares a cell with about as many unrelated ones
+in a large table as in a small one.  The number of tables follows from the cosine asked for:
+two vectors exactly that close share a cell of some table in 99 of 100 cases, closer
+ones more often.  Cosines then decide, in double precision.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 from collections.abc import Iterator
 
@@ -25,9 +28,15 @@ from skyroute.llm.shared import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TABLES = 10
 NEIGHBOURS = 2
-CELL_SIZE = 1.3
+# Part of the pairs at exactly the threshold that may share no cell.
+MISSED = 0.01
+# Unrelated vectors have the same lattice point this often with cells of a good size; more points then tell them apart.
+SAME_POINT = 0.014
+# Mean squared distance to the nearest point of E8, per dimension.
+SPREAD = 0.0717
+# Vectors whose cells are found at once.
+SLICE = 2048
 # Vectors of a large cell or component that are compared at once.
 BLOCK = 1024
 
@@ -61,21 +70,61 @@ def _unit_vectors(column: pa.ListArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, lengths = batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = np.flatnonzero(lengths == length)
-            vectors = _unit_vectors(batch.column(1).take(pa.array(rows)))
-            random = np.random.default_rng(int(length))
-            for table in range(TABLES):
-                points = vectors @ random.normal(size=(length, 8)) / CELL_SIZE + random.random(8)
-                own = nearest_lattice_points(points)
-                near = np.argpartition((own - points) @ STEPS.T, NEIGHBOURS, axis=1)[:, :NEIGHBOURS]
-                for cell in [own, *(own + STEPS[near[:, k]] for k in range(NEIGHBOURS))]:
-                    codes = np.column_stack([np.full(len(rows), table), np.full(len(rows), length), 2 * cell])
-                    keys = w.shingle_hashes(codes.astype(np.int64).view(np.uint64).reshape(-1), 10)[::10]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(keys.view(np.int64))], ["id", "cell"])
+def nearest_cells(projected: np.ndarray) -> Iterator[np.ndarray]:
+    """Twice the lattice points of each row's own cell, then those of its nearest neighbours.
+
+    A row holds a point in eight dimensions for each lattice point; a neighbour differs in one of them.
+    """
+    count = len(projected)
+    points = projected.reshape(-1, 8)
+    own = nearest_lattice_points(points)
+    away = ((own - points) @ STEPS.T).reshape(count, -1)
+    own = own.reshape(count, -1, 8)
+    yield 2 * own.reshape(count, -1)
+    for near in np.argpartition(away, NEIGHBOURS, axis=1)[:, :NEIGHBOURS].T:
+        cell = own.copy()
+        cell[np.arange(count), near // len(STEPS)] += STEPS[near % len(STEPS)]
+        yield 2 * cell.reshape(count, -1)
+
+
+def cell_plan(vectors: int, threshold: float) -> tuple[int, float, int]:
+    """Lattice points per key, size of cells and number of tables for so many vectors.
+
+    Of unrelated vectors about one has the same own cell.  How often vectors at the threshold share a
+    cell is found by trying made-up pairs: their projections are normal numbers that correlate by the cosine.
+    """
+    share = 1 / max(vectors, 20)
+    points = max(1, round(math.log(share) / math.log(SAME_POINT)))
+    # The chance of the same point is (size^2 / (4 pi (1 + SPREAD size^2)))^4, solved for the size.
+    side = 4 * math.pi * share ** (1 / (4 * points))
+    size = math.sqrt(side / (1 - SPREAD * side))
+    random = np.random.default_rng(0)
+    one, noise = random.normal(size=(2, 2 * SLICE, 8 * points))
+    shift = random.random(8 * points)
+    other = threshold * one + math.sqrt(max(0, 1 - threshold ** 2)) * noise
+    ones, others = (list(nearest_cells(x / size + shift)) for x in (one, other))
+    shared = np.any([(a == b).all(axis=1) for a in ones for b in others], axis=0).mean()
+    return points, size, math.ceil(math.log(MISSED) / math.log1p(-np.clip(shared, 1 / SLICE, 1 - MISSED)))
+
+
+def _cells(points: int, size: float, tables: int):
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lengths = batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                same_length = np.flatnonzero(lengths == length)
+                for rows in np.split(same_length, range(SLICE, len(same_length), SLICE)):
+                    vectors = _unit_vectors(batch.column(1).take(pa.array(rows)))
+                    random = np.random.default_rng(int(length))
+                    for table in range(tables):
+                        shift = random.random(8 * points)
+                        projected = vectors @ random.normal(size=(length, 8 * points)) / size + shift
+                        for cell in nearest_cells(projected):
+                            keys = np.full(len(rows), table << 32 | int(length), np.uint64)
+                            for code in cell.astype(np.int64).view(np.uint64).T:
+                                keys = w.mixed(keys * w.STEP + code)
+                            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]), pa.array(keys.view(np.int64))], ["id", "cell"])
+    return cells
 
 
 def _by_pair(table: pa.Table) -> Iterator[dict[str, np.ndarray]]:
@@ -140,7 +189,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("id", F.monotonically_increasing_id()), "vectors")
 
-    cells = stored(distinct.select("id", "vector").mapInArrow(_cells, "id long, cell long").distinct(), "vector-cells")
+    plan = cell_plan(distinct.count(), threshold)
+    cells = stored(distinct.select("id", "vector").mapInArrow(_cells(*plan), "id long, cell long"), "vector-cells")
     compared = in_block_pairs(cells, "cell", "id", BLOCK).join(distinct, "id")
     columns = ["batch", "pair", "side", "alone", "id", "copies", "vector"]
     links = compared.select(columns).groupBy("batch").applyInArrow(_spanning_links(threshold), "a long, b long")

@@ -17,7 +17,7 @@ from skyroute.llm.byte_shards import byte_shards
 from skyroute.llm.decontamination import benchmark_matches
 from skyroute.llm.groups import connected_components
 from skyroute.llm.language_id import codewords, fit_languages, predicted_language
-from skyroute.llm.lattice_dedup import near_vectors
+from skyroute.llm.lattice_dedup import cell_plan, near_vectors, nearest_cells
 from skyroute.llm.license_scan import license_notices
 from skyroute.llm.passage_dedup import repeated_passages
 from skyroute.llm.source_mix import document_copies, source_targets
@@ -128,6 +128,28 @@ def test_near_vectors_equal_all_pairs(spark):
         k: (0, k) for k in range(len(rows), len(rows) + len(odd))}
 
 
+def test_cells_hold_close_vectors_and_few_others():
+    rng = np.random.default_rng(4)
+    one, noise = rng.normal(size=(2, 64, 1000))
+    one, noise = np.linalg.qr(np.stack([one.T, noise.T], 2))[0].transpose(2, 0, 1)  # unit vectors at right angles
+    compared = []
+    for count in (5_000, 40_000):
+        others = rng.normal(size=(count - 2000, 64))
+        vectors = np.concatenate([one, 0.9 * one + 0.19 ** 0.5 * noise, others / np.linalg.norm(others, axis=1)[:, None]])
+        points, size, tables = cell_plan(count, 0.9)
+        pairs, met = 0, np.zeros(1000, bool)
+        for _ in range(tables):
+            projected = vectors @ rng.normal(size=(64, 8 * points)) / size + rng.random(8 * points)
+            code = rng.normal(size=8 * points)  # names each cell by one number
+            keys = np.stack([cell @ code for cell in nearest_cells(projected)]).round(6)
+            met |= (keys[:, None, :1000] == keys[None, :, 1000:2000]).any(axis=(0, 1))
+            rows = np.unique(keys, return_counts=True)[1]
+            pairs += (rows * (rows - 1) // 2).sum()
+        assert met.mean() > 0.97
+        compared.append(pairs / count)
+    assert compared[1] < 2.5 * compared[0] < 150
+
+
 @pytest.mark.parametrize("part_windows", [decontamination.PART_WINDOWS, 40])
 def test_benchmark_matches_equal_a_search(spark, texts, monkeypatch, part_windows):
     monkeypatch.setattr(decontamination, "PART_WINDOWS", part_windows)
