@@ -37,6 +37,8 @@ SAME_POINT = 0.014
 SPREAD = 0.0717
 # Vectors whose cells are found at once.
 SLICE = 2048
+# Vectors of small cells, which are compared together.
+FEW = 32
 # Vectors of a large cell or component that are compared at once.
 BLOCK = 1024
 
@@ -127,44 +129,72 @@ def _cells(points: int, size: float, tables: int):
     return cells
 
 
-def _by_pair(table: pa.Table) -> Iterator[dict[str, np.ndarray]]:
-    """The rows of each block pair: ids, unit vectors, copies, side and whether the pair is one block."""
+def _by_length(table: pa.Table) -> Iterator[dict[str, np.ndarray]]:
+    """Rows whose vectors have one length, in order of their block pair; ``size`` is the number of rows of that pair."""
+    column = table["vector"].combine_chunks()
+    lengths = column.value_lengths().to_numpy()
     pairs = table["pair"].to_numpy()
-    order = np.argsort(pairs, kind="stable")
-    vectors = table["vector"].combine_chunks()
-    columns = {name: table[name].to_numpy(zero_copy_only=False) for name in ("id", "copies", "side", "alone")}
-    for rows in np.split(order, np.flatnonzero(np.diff(pairs[order])) + 1):
-        if len(rows) > 1:
-            yield {name: column[rows] for name, column in columns.items()} | {
-                "vectors": _unit_vectors(vectors.take(pa.array(rows)))}
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        rows = rows[np.argsort(pairs[rows], kind="stable")]
+        _, group, sizes = np.unique(pairs[rows], return_inverse=True, return_counts=True)
+        yield {name: table[name].to_numpy()[rows] for name in ("id", "copies", "pair", "side", "alone")} | {
+            "size": sizes[group], "vectors": _unit_vectors(column.take(pa.array(rows)))}
+
+
+def _few_linked(rows: dict[str, np.ndarray], threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links within all block pairs of up to ``FEW`` rows: rows one apart at once, then two apart, and so on."""
+    for apart in range(1, FEW):
+        one = np.flatnonzero((rows["size"][apart:] <= FEW) & (rows["pair"][apart:] == rows["pair"][:-apart]))
+        for part in np.split(one, range(SLICE, len(one), SLICE)):
+            cosines = np.einsum("ij,ij->i", rows["vectors"][part], rows["vectors"][part + apart])
+            yield part[cosines >= threshold], part[cosines >= threshold] + apart
+
+
+def _many(rows: dict[str, np.ndarray]) -> Iterator[dict[str, np.ndarray]]:
+    """The rows of each block pair of more than ``FEW`` rows."""
+    many = np.flatnonzero(rows["size"] > FEW)
+    for group in np.split(many, np.flatnonzero(np.diff(rows["pair"][many])) + 1):
+        if len(group):
+            yield {name: column[group] for name, column in rows.items()}
 
 
 def _spanning_links(threshold: float):
     def links(table: pa.Table) -> pa.Table:
-        found = []
-        for rows in _by_pair(table):
-            linked = rows["vectors"] @ rows["vectors"].T >= threshold
-            np.fill_diagonal(linked, True)
-            if linked.sum() == len(linked):
-                continue
-            label, last = rows["id"], None
-            while last is None or (label != last).any():
-                last, label = label, np.where(linked, label, np.iinfo(np.int64).max).min(axis=1)
-            found.append(np.column_stack([rows["id"], label])[label != rows["id"]])
-        found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+        found = [np.zeros((0, 2), np.int64)]
+        for same_length in _by_length(table):
+            ids = same_length["id"]
+            found += [np.column_stack([ids[one], ids[other]]) for one, other in _few_linked(same_length, threshold)]
+            for rows in _many(same_length):
+                linked = rows["vectors"] @ rows["vectors"].T >= threshold
+                np.fill_diagonal(linked, True)
+                if linked.sum() == len(linked):
+                    continue
+                label, last = rows["id"], None
+                while last is None or (label != last).any():
+                    last, label = label, np.where(linked, label, np.iinfo(np.int64).max).min(axis=1)
+                found.append(np.column_stack([rows["id"], label])[label != rows["id"]])
+        distinct = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": distinct[:, 0], "b": distinct[:, 1]})
     return links
 
 
 def _link_counts(threshold: float):
     def counts(table: pa.Table) -> pa.Table:
         ids, totals = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for rows in _by_pair(table):
-            linked = rows["vectors"] @ rows["vectors"].T >= threshold
-            np.fill_diagonal(linked, False)
-            linked &= rows["alone"][0] | (rows["side"][:, None] != rows["side"])
-            ids.append(rows["id"])
-            totals.append(linked @ rows["copies"])
+        for same_length in _by_length(table):
+            copies, side, alone = (same_length[name] for name in ("copies", "side", "alone"))
+            for one, other in _few_linked(same_length, threshold):
+                meant = alone[one] | (side[one] != side[other])
+                one, other = one[meant], other[meant]
+                ids += [same_length["id"][one], same_length["id"][other]]
+                totals += [copies[other], copies[one]]
+            for rows in _many(same_length):
+                linked = rows["vectors"] @ rows["vectors"].T >= threshold
+                np.fill_diagonal(linked, False)
+                linked &= rows["alone"][0] | (rows["side"][:, None] != rows["side"])
+                ids.append(rows["id"])
+                totals.append(linked @ rows["copies"])
         return pa.table({"id": np.concatenate(ids), "n": np.concatenate(totals)})
     return counts
 
