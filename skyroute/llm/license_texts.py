@@ -27,14 +27,19 @@ _BSD_NAMES = ("Neither the name of the copyright holder nor the names of its con
               "{promote products derived from this software} without specific prior written permission.")
 _MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction")
+_MIT_RIGHTS = (_MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+               "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so")
+_MIT_TERMS = (_MIT_RIGHTS + ", subject to the following conditions: The above copyright notice and this permission notice shall "
+              "be included in all copies or substantial portions of the Software.")
+_COMBINE = ("Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a "
+            "work licensed under {{version 3 of the GNU {} Public License}} into a single combined work, and to convey the resulting work.")
 
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", _MIT),
-    ("MIT", _MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-            "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject "
-            "to the following conditions: The above copyright notice and this permission notice shall be included in all "
-            "copies or substantial portions of the Software."),
+    ("MIT", _MIT_TERMS),
+    ("MIT-0", _MIT_RIGHTS[:-len("do so")] + "{do so. THE SOFTWARE IS PROVIDED} \"AS IS\", WITHOUT WARRANTY OF ANY KIND"),
+    ("JSON", _MIT_TERMS + " {The Software shall be used for Good, not Evil.}"),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2}.0."),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
@@ -62,6 +67,15 @@ NOTICES = [
              "for any purpose, including commercial applications, and to alter it and redistribute it freely"),
     ("BSL-1.0", "Permission is hereby granted, free of charge, to any {person or organization} obtaining a copy of the software "
                 "and accompanying documentation covered by this license"),
+    # From the middle of long texts, where no heading names the license.
+    ("GPL-2.0", "You may copy and distribute verbatim {copies of the Program's source code} as you receive it, in any medium, provided "
+                "that you conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of "
+                "warranty; keep intact all the notices that {refer to this License} and to the absence of any warranty"),
+    ("GPL-3.0", _COMBINE.format("Affero General")),
+    ("AGPL-3.0", _COMBINE.format("General")),
+    ("AGPL-3.0", "if you modify the Program, your modified version must prominently offer all users {interacting with it remotely "
+                 "through a computer network} (if your version supports such interaction) an opportunity to receive the "
+                 "Corresponding Source of your version"),
 ]
 for _id, _, _kind, _version, _date in GNU:
     _name = f"GNU {_kind} Public License"
@@ -112,3 +126,5 @@ PHRASES = [(license_, f"under {article}{name}") for license_, names in _NAMES.it
            for article in ("", "the ", "a ", "an ", "the terms of the ")]
 PHRASES += [(license_, f"SPDX-License-Identifier: {license_}{end}") for license_ in _NAMES
             for end in (("", "-only", "-or-later") if "GPL" in license_ else ("",))]
+PHRASES += [(license_, wording.format(license_)) for license_ in (*_NAMES, "MIT-0")
+            for wording in ("License: {}", "{} licensed", "licensed under {}", "licensed under the {} license")]

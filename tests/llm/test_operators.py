@@ -259,6 +259,30 @@ def test_license_wordings_and_variants(spark):
     assert found == {k: names for k, (_, names) in enumerate(cases)}
 
 
+def test_licenses_with_shared_text_are_told_apart(spark):
+    rights = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+              "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+              "permit persons to whom the Software is furnished to do so")
+    terms = (", subject to the following conditions: The above copyright notice and this permission notice shall be included in "
+             "all copies or substantial portions of the Software.")
+    warranty = " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."
+    combined = ("Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a "
+                "work licensed under version 3 of the GNU {} Public License into a single combined work, and to convey the result.")
+    verbatim = ("1. You may copy and distribute verbatim copies of the {} as you receive it, in any medium, provided that you "
+                "conspicuously and appropriately publish on each copy an appropriate copyright notice and disclaimer of warranty; "
+                "keep intact all the notices that refer to this License and to the absence of any warranty;")
+    cases = [(rights + terms + warranty, ["MIT"]), (f"{rights}.{warranty}", ["MIT-0"]),
+             (f"{rights}{terms} The Software shall be used for Good, not Evil.{warranty}", ["JSON"]),
+             (combined.format("Affero General"), ["GPL-3.0"]), (combined.format("General"), ["AGPL-3.0"]),
+             (verbatim.format("Program's source code"), ["GPL-2.0"]), (verbatim.format("Library's complete source code"), []),
+             ("License: MIT", ["MIT"]), ("This tool is MIT licensed.", ["MIT"]), ("License: MIT-0", ["MIT-0"]),
+             ("A driver's license: Mitchell lost it.", [])]
+    docs = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(cases)], DOCS)
+    found = {k: [m.license for m in matches] for k, matches in docs.select("doc_id", license_notices(F.col("text"))).collect()}
+    assert found == {k: names for k, (_, names) in enumerate(cases)}
+
+
 def test_repeated_passages(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     rows = repeated_passages(docs).collect()
