@@ -38,6 +38,14 @@ def stream_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def landed_table(data_dir: str) -> str:
+    """The landed-response table as the source of a stream, be it one file or a folder of files.
+
+    A stream takes a single file only as a pattern.
+    """
+    return f"{data_dir.rstrip('/')}/schedule_responses*.parquet"
+
+
 def daily_landing_counts(stream: DataFrame) -> DataFrame:
     """Per UTC day of landing: distinct responses, malformed ones and body size.
 
@@ -121,12 +129,11 @@ def run_stream_ingest(spark: SparkSession, source: str, store: str, checkpoint:
 
 def landed_responses_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-response table and count landings per day."""
-    return run_landing_counts(spark, data_dir, run_folder(spark, "landing_counts"),
-                              stream_folder(spark, "landing_counts"),
-                              "schedule_responses*.parquet")
+    return run_landing_counts(spark, landed_table(data_dir), run_folder(spark, "landing_counts"),
+                              stream_folder(spark, "landing_counts"))
 
 
 def response_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-response table into a fresh segment store."""
-    return run_stream_ingest(spark, data_dir, run_folder(spark, "stream_store"),
-                             stream_folder(spark, "stream_ingest"), "schedule_responses*.parquet")
+    return run_stream_ingest(spark, landed_table(data_dir), run_folder(spark, "stream_store"),
+                             stream_folder(spark, "stream_ingest"))

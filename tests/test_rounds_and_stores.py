@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skyroute.operators import airport_graph, registry, route_sketches
 from skyroute.plans import response_jobs
+from skyroute.session import run_folder
 from skyroute.sources.tables import read_table
-from skyroute.streaming import top_routes
+from skyroute.streaming import landing, top_routes
 
 LINKS = "flight_type string, origin string, destination string, flight_id string, airline_code string, " \
         "solution_id long, departure_time string"
@@ -108,3 +112,24 @@ def test_top_routes_stay_within_their_bounds(spark, data_root, tmp_path):
         assert row.total_segments == total
         assert counts[route] - missed <= row.segments <= counts[route]
         assert counts[route] >= 0.004 * total - missed
+
+
+@pytest.mark.parametrize("master", ["local-cluster[3,2,1024]", "spark://host:7077"])
+def test_executors_of_their_own_write_to_the_shared_warehouse(master):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master=master), conf={"spark.sql.warehouse.dir": "hdfs://store/warehouse/"})
+    assert run_folder(session, "latest").startswith("hdfs://store/warehouse/skyroute/latest-")
+
+
+def landed(spark, folder):
+    """Two days of landings, made up for the test, as a table of several files; one landing is repeated."""
+    body = '<result><solution><flight><leg origin="AAA" destination="BBB"><aircraft code="X"/></leg></flight></solution></result>'
+    rows = [(n, f"resultsORIGIN-P-batch{n}.xml", dt.datetime(2026, 3, 1 + n % 2, 12), body if n else "<result>") for n in range(6)]
+    table = spark.createDataFrame(rows + rows[:1], "response_id long, file_name string, fetched_at timestamp_ntz, body string")
+    table.repartition(3).write.parquet(f"{folder}/schedule_responses.parquet")
+    return len(body)
+
+
+def test_streams_read_a_table_of_several_files(spark, tmp_path):
+    size = landed(spark, tmp_path)
+    days = landing.landed_responses_by_day(spark, str(tmp_path)).orderBy("day").collect()
+    assert [tuple(r) for r in days] == [(dt.date(2026, 3, 1), 3, 1, 2 * size + 8), (dt.date(2026, 3, 2), 3, 0, 3 * size)]
