@@ -18,7 +18,7 @@ from skyroute.operators.responses import xml_segments
 from skyroute.session import run_folder
 from skyroute.sinks.files import materialised
 from skyroute.sinks.versions import latest_path, latest_version, new_version, version_path
-from skyroute.streaming.landing import FILES_PER_BATCH, stream_folder, landing_stream
+from skyroute.streaming.landing import FILES_PER_BATCH, landed_table, landing_stream, stream_folder
 
 # Counts then miss at most 0.01 % of all segments.
 REMEMBERED = 10_000
@@ -76,6 +76,6 @@ def start_top_routes(spark: SparkSession, source: str, store: str, checkpoint: s
 def running_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed-response table and return its busiest routes."""
     store = run_folder(spark, "top_routes")
-    start_top_routes(spark, data_dir, store, stream_folder(spark, "top_routes"), "schedule_responses*.parquet",
+    start_top_routes(spark, landed_table(data_dir), store, stream_folder(spark, "top_routes"),
                      availableNow=True).awaitTermination()
     return top_routes(spark, store)
