@@ -117,6 +117,16 @@ def test_collocations_are_exact(spark, rows, monkeypatch, trie_bytes):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_tries_hold_leading_phrases_only(spark, monkeypatch):
+    built, double_array = [], collocations.double_array
+    monkeypatch.setattr(collocations, "TRIE_BYTES", 1000)
+    monkeypatch.setattr(collocations, "double_array", lambda keys: built.append(len(keys)) or double_array(keys))
+    docs = spark.createDataFrame([("en", f"a{n} b{n} c{n}. " * (10 + n)) for n in range(200)], "lang string, text string")
+    got = [tuple(r)[1:6] for r in collocations.collocations(docs, top=3).orderBy("rank").collect()]
+    assert got == [(k, f"a{n} b{n} c{n}", 10 + n, 10 + n, 10 + n) for k, n in ((1, 199), (2, 198), (3, 197))]
+    assert len(built) == 1
+
+
 def test_documents_without_languages_are_undetermined(spark):
     docs = spark.createDataFrame([(1, None, None, "some words"), (None, None, None, None)], DOCS)
     for labelled in (docs, docs.limit(0)):
